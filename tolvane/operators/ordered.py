@@ -33,12 +33,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], partition_by: Sequence[s
     """
     n = num_partitions or _shuffle_partitions(df)
     keys = [F.col(c).asc() for c in partition_by] + list(order)
+    # The positions and the per-partition counts must see the same range
+    # split. Two branches over the same input would be planned with their
+    # own exchanges (column pruning differs) and sample their own bounds, so
+    # the split is built once and checkpointed to the shared folder; both
+    # branches read that copy, which also survives executor loss.
+    from tolvane.session import work_root
+
+    work_root(df.sparkSession)
     tagged = (
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-    )
+    ).checkpoint(eager=False)
     grp = ["_pid", *partition_by]
     counts = tagged.groupBy(*grp).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*partition_by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -160,7 +160,7 @@ def _problem_requests(mold_requests: DataFrame, problems: DataFrame) -> DataFram
     req = first_arrival(mold_requests).filter(F.col("action").isin("edit_problem", "delete_problem"))
     owner = problems.select(F.col("id").alias("_pid"), F.col("inspector").alias("_owner"))
     out = req.join(owner, req["problem_id"] == owner["_pid"], "left")
-    allowed = F.col("actor").eqNullSafe(F.col("_owner")) | (F.col("role") == F.lit("admin"))
+    allowed = F.col("actor").eqNullSafe(F.col("_owner")) | F.coalesce(F.col("role") == F.lit("admin"), F.lit(False))
     return out.withColumn("_found", F.col("_pid").isNotNull()).withColumn("_allowed", allowed)
 
 

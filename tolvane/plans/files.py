@@ -58,3 +58,28 @@ def link_documents(spark: SparkSession, root: str, out: str | None = None, token
     return spark.read.parquet(links_path)
 
 
+
+
+# Reference SQL (DuckDB dialect), used by the tests.
+_PDF = "name <> '' AND lower(right(name, 4)) = '.pdf'"
+
+DOCUMENT_CATALOG_SQL = f"""
+SELECT seq, row_number() OVER (ORDER BY name, seq) AS rank, name, length FROM file_listing WHERE {_PDF}
+"""
+
+DOCUMENTS_PAGE_SQL = f"""
+SELECT seq, rank, name FROM ({DOCUMENT_CATALOG_SQL}) WHERE rank BETWEEN 1 AND 50
+"""
+
+CONFORM_SCHEMA_SQL = """
+SELECT id, product_id, dimension_id, measured_value, measurement_date, machine_number, count, inspector, shift,
+       submission_id, date_only FROM measurements
+"""
+
+LOAD_DOMAIN_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE {k} IS NULL) AS null_key_rows, "
+    f"count(*) - count(*) FILTER (WHERE {k} IS NULL) - count(DISTINCT {k}) AS repeated_key_rows FROM {t}"
+    for t, k in (("products", "id"), ("dimensions", "id"), ("measurements", "id"), ("molds", "id"),
+                 ("rework_history", "id"), ("maintenance_schedule", "id"), ("mold_problems", "id"),
+                 ("machine_last_product", "machine_number"), ("machine_mold_assignments", "id"),
+                 ("submissions", "seq"), ("mold_requests", "seq"), ("file_listing", "seq")))

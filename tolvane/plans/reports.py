@@ -110,3 +110,124 @@ def orphan_audit(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return audit.orphan_audit(t.measurements, t.dimensions, t.products, t.molds, t.rework_history,
                               t.maintenance_schedule, t.mold_problems, t.machine_mold_assignments)
+
+
+# Reference SQL (DuckDB dialect) over views named after the tables: an
+# independent statement of what each report returns, used by the tests.
+_JUDGED = """(d.nominal_value - d.tolerance_minus <= m.measured_value
+      AND m.measured_value <= d.nominal_value + d.tolerance_plus)"""
+
+TOLERANCE_CHECK_SQL = f"""
+SELECT m.id, m.dimension_id, m.measured_value,
+       d.nominal_value - d.tolerance_minus AS lower_limit,
+       d.nominal_value + d.tolerance_plus AS upper_limit,
+       {_JUDGED} AS in_tolerance
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id
+"""
+
+FILTER_PERIOD_SQL = """
+SELECT * FROM measurements
+WHERE CAST(measurement_date AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+"""
+
+_REPORT_ROWS = """
+FROM measurements m
+JOIN dimensions d ON m.dimension_id = d.id
+JOIN products p ON m.product_id = p.id
+WHERE CAST(m.measurement_date AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+"""
+
+MEASUREMENT_REPORT_SQL = f"""
+SELECT m.id,
+       row_number() OVER (ORDER BY p.product_name, d.dimension_name, m.measurement_date DESC, m.id DESC) AS rank,
+       m.product_id, p.product_name, d.dimension_name, d.nominal_value, d.tolerance_minus, d.tolerance_plus,
+       m.measured_value, m.measurement_date, m.inspector, m.machine_number, m.count, m.shift
+{_REPORT_ROWS}
+"""
+
+DETAILED_REPORT_SQL = f"""
+SELECT m.id,
+       row_number() OVER (ORDER BY p.product_name, d.dimension_name, m.measurement_date DESC, m.id DESC) AS rank,
+       m.product_id, p.product_name, d.dimension_name, d.nominal_value, d.tolerance_minus, d.tolerance_plus,
+       m.measured_value, m.measurement_date, m.inspector, m.machine_number, m.count, m.shift,
+       {_JUDGED} AS in_tolerance
+{_REPORT_ROWS}
+"""
+
+RECENT_MEASUREMENTS_SQL = f"""
+SELECT m.id, row_number() OVER (ORDER BY m.measurement_date DESC, m.id DESC) AS rank,
+       p.product_name, d.dimension_name, m.measured_value, m.measurement_date, {_JUDGED} AS in_tolerance
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id JOIN products p ON m.product_id = p.id
+ORDER BY m.measurement_date DESC, m.id DESC
+LIMIT 10
+"""
+
+DIMENSION_SUMMARY_SQL = f"""
+SELECT m.product_id, m.dimension_id, any_value(d.nominal_value) AS nominal_value,
+       any_value(d.tolerance_minus) AS tolerance_minus, any_value(d.tolerance_plus) AS tolerance_plus,
+       count(*) AS n, avg(m.measured_value) AS mean_value, min(m.measured_value) AS min_value,
+       max(m.measured_value) AS max_value,
+       count(*) FILTER (WHERE {_JUDGED}) AS in_count, count(*) FILTER (WHERE NOT {_JUDGED}) AS out_count
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id
+WHERE CAST(m.measurement_date AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'
+GROUP BY m.product_id, m.dimension_id
+"""
+
+TOLERANCE_RATES_MONTHLY_SQL = f"""
+SELECT m.product_id, CAST(date_trunc('month', m.measurement_date) AS DATE) AS month, count(*) AS readings,
+       count(*) FILTER (WHERE NOT {_JUDGED}) AS out_count,
+       count(*) FILTER (WHERE NOT {_JUDGED}) / count(*) AS out_rate,
+       count(DISTINCT m.submission_id) AS forms
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id
+GROUP BY 1, 2
+"""
+
+MACHINE_SHIFT_QUALITY_SQL = f"""
+SELECT m.machine_number, m.shift, CAST(date_trunc('month', m.measurement_date) AS DATE) AS month,
+       count(*) AS readings, count(*) FILTER (WHERE NOT {_JUDGED}) AS out_count,
+       count(*) FILTER (WHERE NOT {_JUDGED}) / count(*) AS out_rate
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id
+GROUP BY 1, 2, 3
+"""
+
+INSPECTOR_ACTIVITY_SQL = f"""
+SELECT m.inspector, CAST(date_trunc('month', m.measurement_date) AS DATE) AS month,
+       count(DISTINCT m.submission_id) AS forms, count(*) AS readings,
+       count(*) FILTER (WHERE NOT {_JUDGED}) AS out_count,
+       count(*) FILTER (WHERE NOT {_JUDGED}) / count(*) AS out_rate
+FROM measurements m JOIN dimensions d ON m.dimension_id = d.id
+GROUP BY 1, 2
+"""
+
+DISTINCT_MACHINES_SQL = """
+SELECT DISTINCT machine_number FROM measurements WHERE machine_number IS NOT NULL AND machine_number <> ''
+"""
+
+MEASUREMENT_DATES_SQL = """
+SELECT measurement_date, row_number() OVER (ORDER BY measurement_date) AS rank
+FROM (SELECT DISTINCT measurement_date FROM measurements)
+"""
+
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in DOMAIN_TABLES)
+
+ORPHAN_AUDIT_SQL = """
+SELECT 'reading_without_product' AS check_name, count(*) AS rows FROM measurements m
+  WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.id = m.product_id)
+UNION ALL SELECT 'reading_without_dimension', count(*) FROM measurements m
+  WHERE NOT EXISTS (SELECT 1 FROM dimensions d WHERE d.id = m.dimension_id)
+UNION ALL SELECT 'reading_foreign_dimension', count(*) FROM measurements m JOIN dimensions d ON d.id = m.dimension_id
+  WHERE d.product_id IS DISTINCT FROM m.product_id
+UNION ALL SELECT 'dimension_without_product', count(*) FROM dimensions d
+  WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.id = d.product_id)
+UNION ALL SELECT 'mold_without_product', count(*) FROM molds o
+  WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.id = o.product_id)
+UNION ALL SELECT 'rework_without_mold', count(*) FROM rework_history r
+  WHERE NOT EXISTS (SELECT 1 FROM molds o WHERE o.id = r.mold_id)
+UNION ALL SELECT 'maintenance_without_mold', count(*) FROM maintenance_schedule s
+  WHERE NOT EXISTS (SELECT 1 FROM molds o WHERE o.id = s.mold_id)
+UNION ALL SELECT 'problem_without_mold', count(*) FROM mold_problems q
+  WHERE NOT EXISTS (SELECT 1 FROM molds o WHERE o.id = q.mold_id)
+UNION ALL SELECT 'assignment_without_mold', count(*) FROM machine_mold_assignments a
+  WHERE NOT EXISTS (SELECT 1 FROM molds o WHERE o.id = a.mold_id)
+"""

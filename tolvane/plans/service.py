@@ -125,3 +125,80 @@ def apply_mold_requests(spark: SparkSession, root: str, out: str | None = None,
 
     write_snapshot(updated_molds(t.molds, req, t.maintenance_schedule), folder, "molds", token)
     return status
+
+
+# Reference SQL (DuckDB dialect) for the request outcomes, used by the tests.
+_REQ = "(SELECT DISTINCT ON (seq) * FROM mold_requests ORDER BY seq)"
+
+COMPLETE_REWORK_SQL = f"""
+WITH a AS (SELECT rework_id, arg_max(received_at, seq) AS done FROM {_REQ}
+           WHERE action = 'complete_rework' AND role = 'admin' AND rework_id IS NOT NULL GROUP BY rework_id)
+SELECT r.id, CASE WHEN a.rework_id IS NOT NULL THEN a.done ELSE r.completed_date END AS completed_date,
+       a.rework_id IS NOT NULL AS changed
+FROM rework_history r LEFT JOIN a ON a.rework_id = r.id
+"""
+
+COMPLETE_MAINTENANCE_SQL = f"""
+SELECT q.seq, q.maintenance_id, CASE WHEN s.id IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       s.mold_id, CASE WHEN s.id IS NOT NULL THEN q.received_at END AS completed_date
+FROM {_REQ} q LEFT JOIN maintenance_schedule s ON s.id = q.maintenance_id
+WHERE q.action = 'complete_maintenance'
+"""
+
+SET_THRESHOLDS_SQL = f"""
+WITH v AS (SELECT mold_id, arg_max(CAST(trim(value) AS BIGINT), seq) AS t FROM {_REQ}
+           WHERE action = 'set_threshold' AND mold_id IS NOT NULL
+             AND regexp_matches(value, '^\\s*\\+?[0-9]+\\s*$') AND CAST(trim(value) AS HUGEINT) > 0
+           GROUP BY mold_id)
+SELECT o.id, CASE WHEN v.mold_id IS NOT NULL THEN v.t ELSE o.maintenance_threshold END AS maintenance_threshold,
+       v.mold_id IS NOT NULL AS changed
+FROM molds o LEFT JOIN v ON v.mold_id = o.id
+"""
+
+REPORT_PROBLEMS_SQL = f"""
+SELECT seq, mold_id,
+       CASE WHEN mold_id IS NULL OR coalesce(kind, '') = '' THEN 'missing_field' ELSE 'ok' END AS status,
+       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN kind END AS problem_type,
+       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN actor END AS inspector,
+       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN received_at END AS report_date,
+       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN 'open' END AS problem_status
+FROM {_REQ} WHERE action = 'add_problem'
+"""
+
+AUTHORIZE_PROBLEM_CHANGES_SQL = f"""
+SELECT q.seq, q.problem_id,
+       CASE WHEN p.id IS NULL THEN 'not_found'
+            WHEN q.actor IS DISTINCT FROM p.inspector AND coalesce(q.role, '') <> 'admin' THEN 'forbidden'
+            ELSE 'ok' END AS decision
+FROM {_REQ} q LEFT JOIN mold_problems p ON p.id = q.problem_id
+WHERE q.action IN ('edit_problem', 'delete_problem')
+"""
+
+SET_COMMENTS_SQL = f"""
+WITH a AS (
+  SELECT seq, mold_id, coalesce(regexp_replace(value, '^\\s+|\\s+$', '', 'g'), '') AS comment FROM {_REQ}
+  WHERE action = 'set_mold_comment' AND mold_id IS NOT NULL
+  UNION ALL
+  SELECT seq, mold_id, NULL FROM {_REQ}
+  WHERE action = 'clear_mold_comment' AND role = 'admin' AND mold_id IS NOT NULL),
+w AS (SELECT mold_id, arg_max(comment, seq) AS comment, max(seq) AS s FROM a GROUP BY mold_id)
+SELECT o.id, (SELECT a.comment FROM a WHERE a.mold_id = o.id ORDER BY a.seq DESC LIMIT 1) AS comment
+FROM molds o WHERE o.id IN (SELECT mold_id FROM w)
+"""
+
+RECORD_REWORK_SQL = f"""
+SELECT seq, mold_id,
+  CASE WHEN mold_id IS NULL OR coalesce(kind, '') = '' OR coalesce(actor, '') = '' THEN 'missing_field'
+       ELSE 'ok' END AS status,
+  CASE WHEN mold_id IS NULL OR coalesce(kind, '') = '' OR coalesce(actor, '') = '' THEN NULL
+       WHEN regexp_matches(value, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
+            AND isfinite(TRY_CAST(trim(value) AS DOUBLE)) THEN CAST(trim(value) AS DOUBLE)
+       ELSE 0.0 END AS cost,
+  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN kind END
+    AS rework_type,
+  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN actor END
+    AS technician,
+  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN received_at END
+    AS rework_date
+FROM {_REQ} WHERE action = 'add_rework'
+"""
