@@ -30,8 +30,8 @@ def record_rework(mold_requests: DataFrame) -> DataFrame:
     cost = F.coalesce(parse_decimal(F.col("value")), F.lit(0.0))
     return req.select(
         "seq", "mold_id", F.when(missing, F.lit("missing_field")).otherwise(F.lit("ok")).alias("status"),
-        F.when(ok, cost).alias("cost"), F.when(ok, F.col("kind")).alias("rework_type"),
-        F.when(ok, F.col("actor")).alias("technician"), F.when(ok, F.col("received_at")).alias("rework_date"),
+        F.when(ok, cost).alias("cost"), F.col("kind").alias("rework_type"),
+        F.col("actor").alias("technician"), F.when(ok, F.col("received_at")).alias("rework_date"),
         "description", "received_at")
 
 
@@ -141,8 +141,8 @@ def report_problems(mold_requests: DataFrame) -> DataFrame:
     ok = ~missing
     return req.select(
         "seq", "mold_id", F.when(missing, F.lit("missing_field")).otherwise(F.lit("ok")).alias("status"),
-        F.when(ok, F.col("kind")).alias("problem_type"), F.when(ok, F.col("actor")).alias("inspector"),
-        F.when(ok, F.col("received_at")).alias("report_date"), F.when(ok, F.lit("open")).alias("problem_status"),
+        F.col("kind").alias("problem_type"), F.col("actor").alias("inspector"),
+        F.col("received_at").alias("report_date"), F.when(ok, F.lit("open")).alias("problem_status"),
         "description", F.col("value").alias("comments"))
 
 

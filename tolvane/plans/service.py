@@ -158,9 +158,7 @@ FROM molds o LEFT JOIN v ON v.mold_id = o.id
 REPORT_PROBLEMS_SQL = f"""
 SELECT seq, mold_id,
        CASE WHEN mold_id IS NULL OR coalesce(kind, '') = '' THEN 'missing_field' ELSE 'ok' END AS status,
-       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN kind END AS problem_type,
-       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN actor END AS inspector,
-       CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN received_at END AS report_date,
+       kind AS problem_type, actor AS inspector, received_at AS report_date,
        CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' THEN 'open' END AS problem_status
 FROM {_REQ} WHERE action = 'add_problem'
 """
@@ -194,10 +192,7 @@ SELECT seq, mold_id,
        WHEN regexp_matches(value, '^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$')
             AND isfinite(TRY_CAST(trim(value) AS DOUBLE)) THEN CAST(trim(value) AS DOUBLE)
        ELSE 0.0 END AS cost,
-  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN kind END
-    AS rework_type,
-  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN actor END
-    AS technician,
+  kind AS rework_type, actor AS technician,
   CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(actor, '') <> '' THEN received_at END
     AS rework_date
 FROM {_REQ} WHERE action = 'add_rework'
