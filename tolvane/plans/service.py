@@ -61,6 +61,12 @@ def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     return sv.normalize_dates(tables(spark, root).mold_requests)
 
 
+def mold_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """``seq, action, status`` of every request of the log, without writing anything."""
+    t = tables(spark, root)
+    return sv.request_status(t.mold_requests, t.maintenance_schedule, t.mold_problems)
+
+
 def updated_molds(molds: DataFrame, mold_requests: DataFrame, schedule: DataFrame) -> DataFrame:
     """Molds after the log: cycles reset, thresholds, comments and last maintenance date."""
     resets = cyc.mold_resets(mold_requests, schedule).groupBy("mold_id").agg(F.max("seq").alias("_reset_seq"))
