@@ -14,7 +14,14 @@ from tolvane.sources.sinks import append_readings, input_token, write_snapshot
 from tolvane.sources.tables import load_domain_tables as load_all, tables
 
 
-def load_domain_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_domain_tables(spark: SparkSession, root: str, out: str | None = None, token: str = "load") -> DataFrame:
+    """Typed load of every table: the intake report, with NULL-key rows quarantined per table."""
+    from tolvane.schemas import ARRIVAL_LOGS, DOMAIN_TABLES
+    from tolvane.sources.tables import load_table, null_keys
+
+    folder = job_folder(spark, "load_domain_tables", out) + "/" + input_token(root)
+    for name in DOMAIN_TABLES + ARRIVAL_LOGS:
+        write_snapshot(null_keys(load_table(spark, root, name), name), folder + "/quarantine", name, token)
     return load_all(spark, root)
 
 
