@@ -203,3 +203,24 @@ SELECT seq, mold_id,
     AS rework_date
 FROM {_REQ} WHERE action = 'add_rework'
 """
+
+_LOOSE_DATE = r"""coalesce(
+  CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$')
+       THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END,
+  CASE WHEN regexp_matches({c}, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}$')
+       THEN CAST(try_strptime({c}, '%d-%m-%Y') AS DATE) END)"""
+
+NORMALIZE_DATES_SQL = f"""
+SELECT seq, value, {_LOOSE_DATE.format(c='value')} AS parsed, {_LOOSE_DATE.format(c='value')} IS NOT NULL AS valid
+FROM {_REQ} WHERE action = 'add_maintenance' AND value IS NOT NULL
+"""
+
+SCHEDULE_MAINTENANCE_SQL = f"""
+SELECT seq, mold_id,
+  CASE WHEN mold_id IS NULL OR coalesce(kind, '') = '' OR coalesce(value, '') = '' THEN 'missing_field'
+       WHEN {_LOOSE_DATE.format(c='value')} IS NULL THEN 'bad_date' ELSE 'ok' END AS status,
+  CASE WHEN mold_id IS NOT NULL AND coalesce(kind, '') <> '' AND coalesce(value, '') <> ''
+       THEN {_LOOSE_DATE.format(c='value')} END AS scheduled_date,
+  kind AS maintenance_type
+FROM {_REQ} WHERE action = 'add_maintenance'
+"""
