@@ -224,3 +224,29 @@ SELECT seq, mold_id,
   kind AS maintenance_type
 FROM {_REQ} WHERE action = 'add_maintenance'
 """
+
+CHANGE_PROBLEMS_SQL = f"""
+WITH a AS (
+  SELECT q.*, p.id IS NOT NULL AS found,
+         (q.actor IS NOT DISTINCT FROM p.inspector OR coalesce(q.role, '') = 'admin') AS allowed
+  FROM {_REQ} q LEFT JOIN mold_problems p ON p.id = q.problem_id
+  WHERE q.action IN ('edit_problem', 'delete_problem')),
+d AS (SELECT problem_id, min(seq) AS del FROM a WHERE action = 'delete_problem' AND found AND allowed
+      GROUP BY problem_id),
+s AS (
+  SELECT a.*, CASE WHEN a.action = 'edit_problem' AND coalesce(a.kind, '') = '' THEN 'missing_field'
+                   WHEN NOT a.found OR (d.del IS NOT NULL AND a.seq > d.del) THEN 'not_found'
+                   WHEN NOT a.allowed THEN 'forbidden' ELSE 'ok' END AS status
+  FROM a LEFT JOIN d ON d.problem_id = a.problem_id),
+w AS (SELECT problem_id, arg_max(struct_pack(k := kind, d := description, v := value), seq) AS x, count(*) AS n
+      FROM s WHERE status = 'ok' AND action = 'edit_problem' GROUP BY problem_id),
+e AS (SELECT problem_id, x.k AS kind, x.d AS description, x.v AS value, n FROM w)
+SELECT p.id, d.del IS NOT NULL AS deleted,
+  CASE WHEN d.del IS NOT NULL THEN NULL WHEN e.n IS NOT NULL THEN e.kind ELSE p.problem_type END AS problem_type,
+  CASE WHEN d.del IS NOT NULL THEN NULL WHEN e.n IS NOT NULL THEN e.description ELSE p.description END
+    AS description,
+  CASE WHEN d.del IS NOT NULL THEN NULL WHEN e.n IS NOT NULL THEN e.value ELSE p.comments END AS comments
+FROM mold_problems p
+LEFT JOIN d ON d.problem_id = p.id LEFT JOIN e ON e.problem_id = p.id
+WHERE p.id IN (SELECT problem_id FROM s WHERE problem_id IS NOT NULL)
+"""
