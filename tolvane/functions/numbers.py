@@ -40,10 +40,14 @@ def parse_decimal(c: Column) -> Column:
 
 
 def _decimal_digits(c: Column) -> Column:
-    """Plain (non-exponent) text of a double from its shortest decimal form, trailing zeros removed."""
+    """Plain (non-exponent) text of a double from its shortest decimal form, trailing zeros removed.
+
+    Zero keeps its sign ('-0'), as a round trip needs; a decimal has no negative zero.
+    """
     text = c.cast("decimal(38,18)").cast("string")
     text = F.regexp_replace(text, r"0+$", "")
-    return F.regexp_replace(text, r"\.$", "")
+    text = F.regexp_replace(text, r"\.$", "")
+    return F.when(c == F.lit(0.0), F.regexp_replace(c.cast("string"), r"\.0$", "")).otherwise(text)
 
 
 def plain_number(c: Column) -> Column:
@@ -55,7 +59,7 @@ def plain_number(c: Column) -> Column:
 def compact_number(c: Column) -> Column:
     """Shortest decimal text, integers without a decimal point: 1 -> '1', 0.05 -> '0.05'."""
     t = _decimal_digits(c)
-    return F.when(c.isNull(), None).when(t == F.lit("-0"), F.lit("0")).otherwise(t)
+    return F.when(c.isNull(), None).otherwise(t)
 
 
 def thousands(c: Column) -> Column:

@@ -231,3 +231,22 @@ UNION ALL SELECT 'problem_without_mold', count(*) FROM mold_problems q
 UNION ALL SELECT 'assignment_without_mold', count(*) FROM machine_mold_assignments a
   WHERE NOT EXISTS (SELECT 1 FROM molds o WHERE o.id = a.mold_id)
 """
+
+_PLAIN = "CASE WHEN contains(CAST({c} AS VARCHAR), '.') THEN CAST({c} AS VARCHAR) ELSE CAST({c} AS VARCHAR) || '.0' END"
+_TOLERANCE = "'+' || " + _PLAIN.format(c="d.tolerance_plus") + " || '/-' || " + _PLAIN.format(c="d.tolerance_minus")
+_DISPLAY = """CASE WHEN m.date_only THEN strftime(m.measurement_date, '%d-%m-%Y')
+                  ELSE strftime(m.measurement_date, '%d-%m-%Y %H:%M') END"""
+
+FORMAT_REPORT_SQL = f"""
+SELECT m.id, {_DISPLAY} AS measurement_date, {_TOLERANCE} AS tolerance, {_JUDGED} AS in_tolerance
+{_REPORT_ROWS}
+"""
+
+EXPORT_MEASUREMENTS_SQL = f"""
+SELECT m.id,
+       row_number() OVER (ORDER BY p.product_name, d.dimension_name, m.measurement_date DESC, m.id DESC) AS rank,
+       p.product_name, d.dimension_name, d.nominal_value, {_TOLERANCE} AS tolerance,
+       round(CAST(CAST(m.measured_value AS VARCHAR) AS DECIMAL(38, 18)), 3)::DOUBLE AS measured_value,
+       {_DISPLAY} AS measurement_date, m.inspector, m.machine_number, m.count, m.shift
+{_REPORT_ROWS}
+"""
