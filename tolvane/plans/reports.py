@@ -250,3 +250,18 @@ SELECT m.id,
        {_DISPLAY} AS measurement_date, m.inspector, m.machine_number, m.count, m.shift
 {_REPORT_ROWS}
 """
+
+REENTERED_FORMS_SQL = """
+WITH f AS (
+  SELECT submission_id, min(id) AS first_id, min(measurement_date) AS first_ts,
+         arg_min(struct_pack(p := product_id, m := machine_number, i := inspector,
+                             d := CAST(measurement_date AS DATE)), id) AS h,
+         list_sort(list(struct_pack(dim := dimension_id, v := measured_value))) AS readings
+  FROM measurements WHERE submission_id IS NOT NULL GROUP BY submission_id),
+k AS (SELECT submission_id, first_id, first_ts, struct_pack(h := h, r := readings) AS sig FROM f),
+g AS (SELECT sig, arg_min(struct_pack(s := submission_id, t := first_ts), first_id) AS o, min(first_id) AS o_first
+      FROM k GROUP BY sig HAVING count(*) > 1)
+SELECT k.submission_id, g.o.s AS original_id, date_diff('second', g.o.t, k.first_ts) AS gap_seconds
+FROM k JOIN g ON k.sig = g.sig
+WHERE k.first_id > g.o_first
+"""
