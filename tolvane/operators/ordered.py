@@ -137,18 +137,19 @@ def running_total_with_resets(df: DataFrame, key: str, order_col: str, amount: s
     # Cumulative sums of bucket tails, used to add up buckets since the last reset.
     summary = summary.withColumn("_cum_sum", F.sum("_tail._seg_sum").over(wb)).withColumn(
         "_cum_bad", F.sum("_tail._seg_bad").over(wb))
+    # The cumulative sums and the tail at the last reset bucket, carried forward.
     at_reset = F.when(F.col("_has_reset") == 1, F.struct("_cum_sum", "_cum_bad"))
     summary = summary.withColumn("_at_last_reset", F.last(at_reset, ignorenulls=True).over(wb))
+    reset_tail = F.when(F.col("_has_reset") == 1, F.col("_tail"))
+    summary = summary.withColumn("_tail_at_reset", F.last(reset_tail, ignorenulls=True).over(wb))
+    # State at the end of a bucket: since the last reset (its tail plus whole buckets after it),
+    # or from the start value when the key has not been reset yet.
     start_bad = F.col("_start").isNull().cast("int")
-    end_sum = F.when(F.col("_last_reset").isNull(), F.coalesce(F.col("_start"), F.lit(0)) + F.col("_cum_sum")).otherwise(
-        F.col("_cum_sum") - F.col("_at_last_reset._cum_sum") + F.col("_tail_at_reset_sum"))
-    # For the bucket holding the last reset, the tail already starts at that reset.
-    summary = summary.withColumn("_tail_at_reset_sum", F.last(F.when(F.col("_has_reset") == 1, F.col("_tail._seg_sum")),
-                                                               ignorenulls=True).over(wb))
-    summary = summary.withColumn("_tail_at_reset_bad", F.last(F.when(F.col("_has_reset") == 1, F.col("_tail._seg_bad")),
-                                                               ignorenulls=True).over(wb))
-    end_bad = F.when(F.col("_last_reset").isNull(), start_bad + F.col("_cum_bad")).otherwise(
-        F.col("_cum_bad") - F.col("_at_last_reset._cum_bad") + F.col("_tail_at_reset_bad"))
+    no_reset = F.col("_last_reset").isNull()
+    end_sum = F.when(no_reset, F.coalesce(F.col("_start"), F.lit(0)) + F.col("_cum_sum")).otherwise(
+        F.col("_cum_sum") - F.col("_at_last_reset._cum_sum") + F.col("_tail_at_reset._seg_sum"))
+    end_bad = F.when(no_reset, start_bad + F.col("_cum_bad")).otherwise(
+        F.col("_cum_bad") - F.col("_at_last_reset._cum_bad") + F.col("_tail_at_reset._seg_bad"))
     summary = summary.withColumn("_end_sum", end_sum).withColumn("_end_bad", end_bad)
     prev = Window.partitionBy(key).orderBy("_bucket")
     carry = summary.select(
