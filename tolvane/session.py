@@ -7,6 +7,7 @@ test) is a fresh local folder created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -31,20 +32,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tolva
 def work_root(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
-    Read from ``spark.checkpoint.dir``; when unset, a new local folder is
-    created and registered as the session's checkpoint folder.
+    Read from ``spark.checkpoint.dir``, or from the checkpoint folder the
+    session already has. A plain local session without either gets a new local
+    folder; a cluster session without either is an error, because executors
+    cannot share a folder that only this machine has.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tolvane-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    if context.getCheckpointDir() is None:
+        if not re.fullmatch(r"local(\[[^,\]]+(,[^\]]+)?\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tolvane-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def job_folder(spark: SparkSession, job: str, out: str | None = None) -> str:
