@@ -25,9 +25,11 @@ LIMIT = 2048
 VOCABULARY = "word_bpe_49k.json"
 END = "</w>"
 #: Entries that each memory of a Python worker holds before it starts anew.
-REMEMBERED = 400_000
-#: Prefixes up to this length are shared between words.
-SHARED = 16
+REMEMBERED = 800_000
+STRIDE = 64
+#: Composed Latin letters, which normalization only turns to lower case.
+_PLAIN = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017e]+")
+_PUNCTUATED = re.compile(_PLAIN.pattern + r"""([!-&(-/:-@\[-`{-~]*)""")
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -52,6 +54,8 @@ class PrefixCounter:
         added = sorted((t["content"] for t in model.get("added_tokens", [])), key=len, reverse=True)
         self._added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self._marks = tuple(a.encode() for a in added)
+        # Vocabulary files spell the bytes of other letters with characters of their own.
+        self._spelled = {i: self._split(chr(i))[0][0] for i in range(0xC0, 0x17F) if _PLAIN.fullmatch(chr(i))}
         self._pairs: dict[tuple[str, str], bool] = {}
         self._prefixes: dict[str, tuple[str, int]] = {}
         self._words: dict[bytes, int] = {}
@@ -87,29 +91,42 @@ class PrefixCounter:
             self._pairs[left, right] = known
         return known
 
-    def _table(self, piece: str) -> list[tuple[str, int]]:
-        """Last token and count at each prefix of a piece that goes on after it."""
-        table = [("", 0)]
-        for end in range(1, len(piece) + 1):
-            state = self._prefixes.get(piece[:end]) if end <= SHARED else None
-            if state is None:
-                state = self._last(piece, end, "", table)
-                if end <= SHARED:
-                    if len(self._prefixes) >= REMEMBERED:
-                        self._prefixes.clear()
-                    self._prefixes[piece[:end]] = state
-            table.append(state)
-        return table
-
-    def _last(self, piece: str, end: int, mark: str, table: list[tuple[str, int]]) -> tuple[str, int]:
-        for start in range(max(0, end - self._longest), end):
-            token = piece[start:end] + mark
-            if token in self._vocabulary and self._stays(table[start][0], token):
-                return token, table[start][1] + 1
-        raise ValueError(f"the vocabulary has no encoding for {piece[:end]!r}")
+    def _last(self, piece: str, mark: str = "") -> tuple[str, int]:
+        """Last token and token count of a piece; without ``mark``, of one whose word goes on after it.
+
+        Of the tokens that end the piece, one alone fits the last token of the prefix before it.
+        """
+        key = piece + mark
+        state = self._prefixes.get(key)
+        if state is None:
+            pairs, vocabulary = self._pairs, self._vocabulary
+            for start in range(max(0, len(piece) - self._longest), len(piece)):
+                token = key[start:]
+                if token in vocabulary:
+                    left, n = self._last(piece[:start]) if start else ("", 0)
+                    fits = pairs.get((left, token))
+                    if self._stays(left, token) if fits is None else fits:
+                        state = token, n + 1
+                        break
+            else:
+                raise ValueError(f"the vocabulary has no encoding for {piece!r}")
+            if len(self._prefixes) >= REMEMBERED:
+                self._prefixes.clear()
+            self._prefixes[key] = state
+        return state
+
+    def _piece(self, piece: str) -> int:
+        """Tokens of a whole piece. Prefixes of long ones are looked up shortest first, so that no call nests deeply."""
+        for end in range(STRIDE, len(piece), STRIDE):
+            self._last(piece[:end])
+        return self._last(piece, END)[1]
 
     def _pieces(self, word: str) -> int:
-        return sum(self._last(p, len(p), END, self._table(p))[1] for p, _ in self._split(self._normal(word)))
+        plain = _PUNCTUATED.fullmatch(word)
+        if plain:
+            letters = word[: plain.start(1)].lower().translate(self._spelled)
+            return self._piece(letters) + (self._piece(plain[1]) if plain[1] else 0)
+        return sum(self._piece(p) for p, _ in self._split(self._normal(word)))
 
     def word(self, word: bytes) -> int:
         """Tokens of one word (a run without white space)."""
