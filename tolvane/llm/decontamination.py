@@ -26,8 +26,8 @@ THRESHOLD = 0.5
 #: Share of the word pairs of the question, and of the answer, that must stand in the passage.
 OVERLAP = 0.6
 #: Items in one index; a larger benchmark is searched in several parts.
-PART = 2_000
-BLOCK = 8
+PART = 1_000
+BLOCK = 4
 SHORTEST_STEP = 32
 _CLEAN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -65,55 +65,36 @@ class ItemIndex:
         mean = sum(map(Counter.total, bags)) / max(len(bags), 1)
         self.terms = {t: n for n, t in enumerate(sorted(held))}
         self.step = max([SHORTEST_STEP, *(bag.total() for bag in bags)])
-        self.postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         self.block_most = np.zeros((len(self.terms), -(-len(bags) // BLOCK)), dtype=np.float32)
-        for n, bag in enumerate(bags):
-            impacts = {t: math.log(1 + (len(bags) - held[t] + 0.5) / (held[t] + 0.5)) * f * (K1 + 1)
-                       / (f + K1 * (1 - B + B * bag.total() / mean)) for t, f in bag.items()}
-            own = sum(impacts.values())
-            for t, x in impacts.items():
-                k = self.terms[t]
-                self.postings[k].append((n, x / own))
-                self.block_most[k, n // BLOCK] = max(self.block_most[k, n // BLOCK], x / own * 1.00001)
+        self.blocks = []
+        for start in range(0, len(bags), BLOCK):
+            own = bags[start : start + BLOCK]
+            here = np.array(sorted({self.terms[t] for bag in own for t in bag}))
+            line = np.zeros((len(here), len(own)))
+            for n, bag in enumerate(own):
+                impacts = {self.terms[t]: math.log(1 + (len(bags) - held[t] + 0.5) / (held[t] + 0.5)) * f * (K1 + 1)
+                           / (f + K1 * (1 - B + B * bag.total() / mean)) for t, f in bag.items()}
+                line[np.searchsorted(here, list(impacts)), n] = np.array(list(impacts.values())) / sum(impacts.values())
+            self.blocks.append((here, line))
+            self.block_most[here, start // BLOCK] = line.max(axis=1) * 1.00001
         self.most = self.block_most.max(axis=1, initial=0)
 
-    def search(self, terms: list[int], threshold: float) -> list[tuple[int, float]]:
-        """All items whose score from these distinct terms reaches the threshold, by block-max WAND."""
-        at = {t: 0 for t in terms}
+    def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
+        """All items whose score from these distinct terms reaches the threshold.
+
+        The pivots of block-max WAND: only a block in which the terms' highest
+        impacts add up to the threshold can hold such an item, so only its
+        postings are opened and added up.
+        """
         found = []
-        while at:
-            order = sorted(at, key=lambda t: self.postings[t][at[t]][0])
-            bound, pivot = 0.0, None
-            for t in order:
-                bound += self.most[t]
-                if bound >= threshold:
-                    pivot = self.postings[t][at[t]][0]
-                    break
-            if pivot is None:
-                break
-            block = pivot // BLOCK
-            if self.block_most[order, block].sum() < threshold:
-                goal = (block + 1) * BLOCK
-            else:
-                goal = pivot
-            for t in order:
-                line, i = self.postings[t], at[t]
-                while i < len(line) and line[i][0] < goal:
-                    i += 1
-                at[t] = i
-            if goal == pivot:
-                score = 0.0
-                for t in order:
-                    line, i = self.postings[t], at[t]
-                    if i < len(line) and line[i][0] == pivot:
-                        score += line[i][1]
-                        at[t] = i + 1
-                if score >= threshold:
-                    found.append((pivot, score))
-            at = {t: i for t, i in at.items() if i < len(self.postings[t])}
+        for block in np.flatnonzero(self.block_most[terms].sum(axis=0) >= threshold):
+            here, line = self.blocks[block]
+            place = np.minimum(np.searchsorted(terms, here), len(terms) - 1)
+            scores = line[terms[place] == here].sum(axis=0)
+            found += [(int(block) * BLOCK + int(n), float(scores[n])) for n in np.flatnonzero(scores >= threshold)]
         return found
 
-    def passages(self, ids: np.ndarray, threshold: float) -> Iterator[tuple[int, list[int]]]:
+    def passages(self, ids: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
         """Passages that may reach the threshold, with their distinct terms.
 
         A passage is two steps long and starts at every step, so any item lies
@@ -130,9 +111,7 @@ class ItemIndex:
         starts = np.flatnonzero(np.diff(passage, prepend=-1))
         ends = np.append(starts[1:], len(keys))
         for i in np.flatnonzero(np.add.reduceat(self.most[term], starts) >= threshold):
-            own = term[starts[i] : ends[i]]
-            if self.block_most[own].sum(axis=0).max() >= threshold:
-                yield int(passage[starts[i]]), own.tolist()
+            yield int(passage[starts[i]]), term[starts[i] : ends[i]]
 
     def matches(self, text: bytes, threshold: float, overlap: float) -> dict[int, tuple[float, float, float]]:
         """Best ``(score, question share, answer share)`` of each item found in a text, by item position."""
