@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tolvane.llm.rows import documents, folded, match_nulls, number_rows, stored, word_count
+from tolvane.llm.rows import documents, folded, match_nulls, number_rows, small_side, stored, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No document is taken more often than this.
@@ -88,6 +88,17 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int
         F.col("key").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, key: str = "doc_id",
+                    source: str = "source", text: str = "text") -> DataFrame:
+    """The mix itself: each document as often as it is taken, with its columns.
+
+    Rows that repeat a key are all taken as often as the one taken most; a row with a NULL key is taken once.
+    """
+    plan = stored(mix_documents(docs, weights, most, key, source, text).groupBy(key).agg(F.max("copies").cast("int").alias("_copies")))
+    joined = docs.join(small_side(plan), key, "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    return joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+
+
 def _close_gaps(plan: DataFrame, most: int) -> DataFrame:
     """Add or drop single copies of the document whose size is nearest to what its source still lacks or has too much."""
     moves = None

@@ -12,6 +12,9 @@ from tolvane.session import work_root
 #: A word is a run of bytes other than space and the controls 0x09 to 0x0D.
 WORD = r"[^\x20\x09-\x0D]+"
 
+#: Rows that may be sent to every executor: at this number, some 10 MB.
+SMALL = 500_000
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
@@ -55,6 +58,16 @@ def number_rows(rows: DataFrame, groups: list[str], cells: list[str], order: lis
     return joined.select(*(inside[c] for c in rows.columns), (F.col("_start") + F.col("_place")).alias(name))
 
 
+def small_side(rows: DataFrame) -> DataFrame:
+    """Rows of two or three numbers for a join: sent to every executor if they are few, else left to a shuffle."""
+    return F.broadcast(rows) if rows.count() <= SMALL else rows
+
+
+def without_keys(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose key is not among ``keys``. A NULL key is never among them."""
+    return docs.join(small_side(stored(keys.select(key).distinct())), key, "left_anti").select(docs.columns)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every linked node, as ``(node, component)``.
 

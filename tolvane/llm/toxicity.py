@@ -227,6 +227,18 @@ def score_toxicity(docs: DataFrame, reader: Reader, key: str = "doc_id", text: s
     return rows.mapInArrow(run, f"`{key}` {rows.schema[0].dataType.simpleString()}, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, reader: Reader, text: str = "text") -> DataFrame:
+    """The documents that are not predicted toxic, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(reader)
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([shared.value.score(t.as_py()) < 0.5 for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labels; the rest are marked ``held_out``."""
     docs = documents(spark, root)
