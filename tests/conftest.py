@@ -15,10 +15,6 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     session = local_session(cores=8, shuffle_partitions=8, app="tolvane-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="tolvane-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
     yield session
 
 

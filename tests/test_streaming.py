@@ -12,8 +12,11 @@ from tolvane.streaming.intake import stream_mold_state, stream_submissions
 from tolvane.streaming.tolerance import stream_tolerance_check
 
 
-def split_log(src_root: str, table: str, dest_root: str, parts: int, replay: bool = True) -> str:
-    """Copy a log into ``parts`` files in ``seq`` order, oldest first; one row is replayed late."""
+def split_log(src_root: str, table: str, dest_root: str, parts: int, replay: bool = True, late: bool = False) -> str:
+    """Copy a log into ``parts`` files in ``seq`` order; one row is replayed late.
+
+    With ``late``, the files arrive newest first, so every later one holds forms that are overdue.
+    """
     data = pq.read_table(f"{src_root}/{table}.parquet").sort_by("seq")
     folder = f"{dest_root}/{table}.parquet"
     os.makedirs(folder)
@@ -26,7 +29,8 @@ def split_log(src_root: str, table: str, dest_root: str, parts: int, replay: boo
             chunk = __import__("pyarrow").concat_tables([chunk, data.slice(0, 1)])
         path = f"{folder}/part-{i:04d}.parquet"
         pq.write_table(chunk, path)
-        os.utime(path, (1_000_000 + i, 1_000_000 + i))
+        age = -i if late else i
+        os.utime(path, (1_000_000 + age, 1_000_000 + age))
     return dest_root
 
 
@@ -39,8 +43,9 @@ def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_stream_submissions_equals_batch_and_survives_restart(spark, small, tmp_path):
-    src = split_log(small, "submissions", str(tmp_path / "src"), parts=4)
+@pytest.mark.parametrize("late", [False, True])
+def test_stream_submissions_equals_batch_and_survives_restart(spark, small, tmp_path, late):
+    src = split_log(small, "submissions", str(tmp_path / "src"), parts=4, late=late)
     out = str(tmp_path / "out")
     streamed = stream_submissions(spark, small, out=out, source_root=src, max_files_per_trigger=1)
     batch = intake_jobs.ingest_submissions(spark, small, out=str(tmp_path / "batch"))
@@ -58,7 +63,7 @@ def test_stream_submissions_equals_batch_and_survives_restart(spark, small, tmp_
 
 def test_stream_mold_state_is_independent_of_order(spark, small, tmp_path):
     src = split_log(small, "submissions", str(tmp_path / "src"), parts=3)
-    split_log(small, "mold_requests", str(tmp_path / "src2"), parts=3)
+    split_log(small, "mold_requests", str(tmp_path / "src2"), parts=3, late=True)
     shutil.move(str(tmp_path / "src2" / "mold_requests.parquet"), src + "/mold_requests.parquet")
     want = _rows(mold_jobs.recompute_mold_cycles(spark, small), ["id", "total_cycles"])
     a = stream_mold_state(spark, small, out=str(tmp_path / "a"), source_root=src, max_files_per_trigger=1)

@@ -42,12 +42,18 @@ def parse_decimal(c: Column) -> Column:
 def _decimal_digits(c: Column) -> Column:
     """Plain (non-exponent) text of a double from its shortest decimal form, trailing zeros removed.
 
-    Zero keeps its sign ('-0'), as a round trip needs; a decimal has no negative zero.
+    Where the shortest form has an exponent, its point is moved by that many
+    places. Zero keeps its sign ('-0'), as a round trip needs.
     """
-    text = c.cast("decimal(38,18)").cast("string")
-    text = F.regexp_replace(text, r"0+$", "")
-    text = F.regexp_replace(text, r"\.$", "")
-    return F.when(c == F.lit(0.0), F.regexp_replace(c.cast("string"), r"\.0$", "")).otherwise(text)
+    text = F.regexp_replace(c.cast("double").cast("string"), r"\.0(?=E|$)", "")
+    sign, whole, part = (F.regexp_extract(text, r"^(-?)(\d+)\.?(\d*)E", i) for i in (1, 2, 3))
+    digits, power = F.concat(whole, part), F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    split = power + 1
+    large = F.concat(sign, F.rpad(F.substring(digits, F.lit(1), split), split, F.lit("0")),
+                     F.when(F.length(digits) > split, F.concat(F.lit("."), F.substring(digits, split + 1, F.length(digits))))
+                     .otherwise(F.lit("")))
+    return F.when(power.isNull(), text).when(power < 0, small).otherwise(large)
 
 
 def plain_number(c: Column) -> Column:

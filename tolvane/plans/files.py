@@ -11,7 +11,7 @@ from tolvane.session import job_folder
 from tolvane.sources import documents as srcdocs
 from tolvane.sources.schema_lift import conform_schema as lift
 from tolvane.sources.sinks import append_readings, input_token, write_snapshot
-from tolvane.sources.tables import load_domain_tables as load_all, tables
+from tolvane.sources.tables import load_domain_tables as load_all, table_path, tables
 
 
 def load_domain_tables(spark: SparkSession, root: str, out: str | None = None, token: str = "load") -> DataFrame:
@@ -26,7 +26,8 @@ def load_domain_tables(spark: SparkSession, root: str, out: str | None = None, t
 
 
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
-    return lift(tables(spark, root).measurements, "measurements")
+    """The readings of an extract of any age, read with the schema of its own files, in the current layout."""
+    return lift(spark.read.parquet(table_path(root, "measurements")), "measurements")
 
 
 def snapshot_tables(spark: SparkSession, root: str, out: str | None = None, token: str = "snapshot") -> DataFrame:

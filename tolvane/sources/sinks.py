@@ -35,11 +35,26 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return path_exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def input_token(*parts: str) -> str:
-    """A short stable name for a job's input, so outputs of different inputs never mix."""
+def path_token(*parts: str) -> str:
+    """A short stable name for a place, for streams that go on when files arrive there."""
     return hashlib.sha1("|".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
+def input_token(root: str, *parts: str) -> str:
+    """A short name for a folder's present files and a job's other arguments.
+
+    It covers each file's path, length and time of change, so changed input gets
+    new output and unchanged input finds what an earlier run wrote.
+    """
+    fs, p = _fs(SparkSession.active(), root)
+    files = []
+    found = fs.listFiles(p, True)
+    while found.hasNext():
+        f = found.next()
+        files.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+    return path_token(root, *parts, *sorted(files))
+
+
 def write_snapshot(df: DataFrame, folder: str, table: str, version: str) -> str:
     """Write ``df`` as ``<folder>/<table>/v=<version>`` unless that snapshot is already complete.
 

@@ -86,9 +86,24 @@ def intake_report(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def check_schema(spark: SparkSession, root: str, table: str, fmt: str = "parquet") -> None:
+    """Fail, naming table and column, if files that carry types lack a declared column or have another type for it."""
+    if fmt not in ("parquet", "orc"):
+        return
+    found = {f.name: f.dataType for f in spark.read.format(fmt).load(table_path(root, table, fmt)).schema.fields}
+    for field in SCHEMAS[table].fields:
+        if field.name not in found:
+            raise ValueError(f"table {table} has no column {field.name}")
+        if found[field.name].simpleString() != field.dataType.simpleString():
+            raise ValueError(f"column {field.name} of table {table} is {found[field.name].simpleString()}, "
+                             f"not {field.dataType.simpleString()}")
+
+
 def load_domain_tables(spark: SparkSession, root: str, fmt: str = "parquet",
                        names: tuple[str, ...] = DOMAIN_TABLES + ARRIVAL_LOGS) -> DataFrame:
     """Typed load of every table with one intake-report row per table."""
+    for t in names:
+        check_schema(spark, root, t, fmt)
     reports = [intake_report(load_table(spark, root, t, fmt), t) for t in names]
     out = reports[0]
     for r in reports[1:]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tolvane.functions.tolerance import in_tolerance
 from tolvane.session import job_folder
-from tolvane.sources.sinks import input_token
+from tolvane.sources.sinks import path_token
 from tolvane.sources.tables import tables
 from tolvane.streaming.sources import stream_table
 
@@ -29,7 +29,7 @@ def stream_tolerance_check(spark: SparkSession, root: str, out: str | None = Non
     sink holds every joined reading exactly once across restarts.
     """
     t = tables(spark, root)
-    folder = job_folder(spark, "stream_tolerance_check", out) + "/" + input_token(root, source_root or root)
+    folder = job_folder(spark, "stream_tolerance_check", out) + "/" + path_token(root, source_root or root)
     readings = stream_table(spark, source_root or root, "measurements", max_files_per_trigger)
     q = (judge_stream(readings, t.dimensions, t.products).writeStream.format("parquet")
          .option("path", folder + "/sink").option("checkpointLocation", folder + "/checkpoint")
