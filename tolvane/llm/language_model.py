@@ -29,8 +29,9 @@ WIDTH = 16
 NOISE = 48
 BATCH = 4096
 RATE = 0.05
-#: Most frequent words whose counts every task holds. Counts of the rest are joined.
-FREQUENT = 100_000
+#: Every task holds the counts of words with at least this share of all tokens, of which there
+#: can be a million at most. Counts of the rest are joined.
+FREQUENT = 1e-6
 #: Distinct words that a task counts before it sends what it has.
 COUNTED = 500_000
 END = b""
@@ -89,8 +90,8 @@ class Vocabulary:
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    rows = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    return Vocabulary({bytes(r.word): r.n for r in rows}, total, distinct)
+    rows = [(bytes(r.word), r.n) for r in counts.where(F.col("n") >= total * FREQUENT).collect()]
+    return Vocabulary(dict(sorted(rows, key=lambda r: (-r[1], r[0]))), total, distinct)
 
 
 class LogBilinear:
