@@ -23,7 +23,7 @@ UNKNOWN = "und"
 BITS = 7
 CODES = (1 << BITS) + (1 << 2 * BITS) + (1 << 3 * BITS)
 #: Characters looked at together.
-CHUNK = 4_000_000
+CHUNK = 1_000_000
 
 
 @cache
