@@ -2,8 +2,10 @@
 
 Every 50-byte string belongs to one anchor, the smallest hash of the short
 strings inside it, so equal strings meet under the same anchor wherever they
-stand. What belongs to one anchor forms a shard. Its suffix array is built by
-induced sorting, and the permuted common prefixes tell which strings are equal.
+stand. Anchors that only one document has are told apart first, by short marks.
+The text around the others is dealt into shards by anchor. Their suffix arrays
+are built by induced sorting, and the permuted common prefixes tell which
+strings are equal.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tolvane.llm.rows import documents, small_side, stored
+from tolvane.llm.rows import SMALL, documents, small_side, stored
 
 LENGTH = 50
 #: Bytes of the strings whose hashes make anchors.
 GRAM = 20
 #: Bytes of text for each shard that anchors are dealt into.
 SHARD = 2_000_000
+#: Bytes of text for each shard in which anchors are counted.
+MARKED = 32_000_000
 
 
 def suffix_array(s: list[int], size: int) -> list[int]:
@@ -95,10 +99,10 @@ def common_prefixes(s: list[int], order: list[int]) -> list[int]:
     return shared
 
 
-def anchored_runs(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """``(anchor, first, last)``: runs of starts of 50-byte strings that have one anchor."""
+def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, first and last starts of the runs of 50-byte strings that have one anchor."""
     if len(text) < LENGTH:
-        return
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     data, places = np.frombuffer(text, dtype=np.uint8).astype(np.uint64), len(text) - GRAM + 1
     hashes = np.zeros(places, dtype=np.uint64)
     for i in range(GRAM):
@@ -112,7 +116,51 @@ def anchored_runs(text: bytes) -> Iterator[tuple[int, int, int]]:
         width += step
     anchor = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
-    yield from zip(hashes[anchor[starts]].view(np.int64).tolist(), starts.tolist(), [*(starts[1:] - 1).tolist(), len(anchor) - 1])
+    return hashes[anchor[starts]], starts, np.append(starts[1:] - 1, len(anchor) - 1)
+
+
+def short_marks(anchors: np.ndarray) -> np.ndarray:
+    """Four bytes of each anchor. The smallest hash wins, so its upper bits vary little: mix in the lower ones."""
+    return ((anchors * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)).astype(np.uint32)
+
+
+def shared_anchors(fresh: DataFrame, shards: int) -> DataFrame:
+    """``(id, marks)``: packed short marks of a document's anchors that other documents have too.
+
+    Only marks and keys travel, a fraction of the text. Two anchors with one
+    mark make a document look up some text in vain, and change no result.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [np.unique(anchored_runs(t.as_py())[0]) for t in batch.column(1)]
+            anchors = np.concatenate([*own, np.zeros(0, np.uint64)])
+            ids = np.repeat(batch.column(0).to_numpy(), [len(a) for a in own])
+            shard = (anchors % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            marks, ids = short_marks(anchors[order]), ids[order]
+            here, first = np.unique(shard[order], return_index=True)
+            ends = [*first[1:].tolist(), len(order)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(here), pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
+                 pa.array([marks[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())], names=["shard", "ids", "marks"])
+
+    def repeated(group: pa.Table) -> pa.Table:
+        ids, marks = (np.frombuffer(b"".join(group[c].to_pylist()), kind) for c, kind in (("ids", np.int64), ("marks", np.uint32)))
+        order = np.argsort(marks, kind="stable")
+        ids, marks = ids[order], marks[order]
+        first = np.flatnonzero(np.diff(marks.astype(np.int64), prepend=-1))
+        several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+        several = np.repeat(several, np.diff(np.append(first, len(ids))))
+        ids, marks = ids[several], marks[several]
+        order = np.argsort(ids, kind="stable")
+        marks = marks[order]
+        own, first = np.unique(ids[order], return_index=True)
+        ends = [*first[1:].tolist(), len(marks)]
+        return pa.table({"id": pa.array(own, pa.int64()), "marks": pa.array([marks[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+
+    packed = fresh.mapInArrow(mark, "shard long, ids binary, marks binary")
+    return packed.groupBy("shard").applyInArrow(repeated, "id long, marks binary").groupBy("id").agg(F.collect_list("marks").alias("marks"))
 
 
 def least_holders(parts: list[bytes], holders: list[int]) -> list[list[int]]:
@@ -159,27 +207,32 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     a NULL key neither lose nor cause anything; rows that repeat a key count as one document.
     """
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(key).cast("long").alias("id"), body.alias("body")).withColumn("same", F.sha2("body", 256))
-    firsts = stored(rows.where("id is not null").groupBy("same").agg(F.min("id").alias("first")))
-    known = rows.join(firsts, "same", "left")
+    rows = docs.select(F.col(key).cast("long").alias("id"), body.alias("body")).withColumn("short", F.xxhash64("body"))
+    sums = rows.where("id is not null").select("id", "short", F.unhex(F.sha2("body", 256)).alias("same"))
+    firsts = sums.groupBy("same").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = stored(sums.join(firsts, "same").where("id > first").select("id", "short").distinct())
+    known = rows.join(small_side(copies.withColumn("copy", F.lit(True))), ["id", "short"], "left")
+    fresh = known.where("id is not null and copy is null").select("id", "body")
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     shards = max(16, size // SHARD)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own, t in zip(batch.column(0).to_pylist(), batch.column(1)):
-                t = t.as_py()
-                runs = list(anchored_runs(t))
-                if runs:
-                    anchors, first, last = zip(*runs)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(anchors), pa.array([own] * len(runs)), pa.array(first, pa.int64()),
-                         pa.array([t[a : b + LENGTH] for a, b in zip(first, last)], pa.binary())], names=["anchor", "id", "start", "part"])
+            parts: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+            for own, t, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                t, (anchors, first, last) = t.as_py(), anchored_runs(t.as_py())
+                shared = np.isin(short_marks(anchors), np.frombuffer(b"".join(marks), np.uint32))
+                for anchor, a, b in zip(*(c[shared].tolist() for c in (anchors.view(np.int64), first, last))):
+                    parts.setdefault((anchor, t[a : b + LENGTH]), []).append((own, a))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([anchor for anchor, _ in parts], pa.int64()), pa.array([part for _, part in parts], pa.binary()),
+                 *(pa.array([[place[i] for place in of] for of in parts.values()], pa.list_(pa.int64())) for i in (0, 1))],
+                names=["anchor", "part", "ids", "starts"])
 
     def match(group: pa.Table) -> pa.Table:
         anchors: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
-        for anchor, own, start, part in zip(*(group[c].to_pylist() for c in ("anchor", "id", "start", "part"))):
-            anchors.setdefault(anchor, {}).setdefault(part, []).append((own, start))
+        for anchor, part, ids, starts in zip(*(group[c].to_pylist() for c in ("anchor", "part", "ids", "starts"))):
+            anchors.setdefault(anchor, {}).setdefault(part, []).extend(zip(ids, starts))
         spans: dict[int, list] = {}
         for places in anchors.values():
             if len({own for of in places.values() for own, _ in of}) > 1:
@@ -191,10 +244,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         flat = [(own, a, b) for own, of in spans.items() for a, b in merged(of)]
         return pa.table({n: pa.array([f[i] for f in flat], pa.int64()) for i, n in enumerate(("id", "a", "b"))})
 
-    parts = known.where("id = first").select("id", "body").mapInArrow(cut, "anchor long, id long, start long, part binary")
+    shared = shared_anchors(fresh, max(16, size // MARKED))
+    parts = fresh.join(shared, "id").mapInArrow(cut, "anchor long, part binary, ids array<long>, starts array<long>")
     parts = parts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    spans = parts.groupBy("shard").applyInArrow(match, "id long, a long, b long")
-    spans = stored(spans.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans")))
+    found = stored(parts.groupBy("shard").applyInArrow(match, "id long, a long, b long"))
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
+    if found.count() <= SMALL:
+        spans = F.broadcast(spans)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,7 +264,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds))],
                                              names=[key, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    joined = known.join(small_side(spans), "id", "left").select("id", "body", (F.col("id") > F.col("first")).alias("copy"), "spans")
+    joined = known.join(spans, "id", "left").select("id", "body", "copy", "spans")
     return joined.mapInArrow(keep, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
