@@ -75,9 +75,9 @@ def test_repeats_equal_brute_force(docs, texts):
 
 def test_suffix_array_is_sorted():
     random.seed(5)
-    for _ in range(200):
-        s = [random.randint(1, 3) for _ in range(random.randint(0, 40))] + [0]
-        assert repeated_passages.suffix_array(s, 4) == sorted(range(len(s)), key=lambda i: s[i:])
+    for length in [*range(40), *range(300, 2000, 50)]:
+        s = [random.randint(1, 3) for _ in range(length)] + [0]
+        assert repeated_passages.suffix_array(np.array(s), 4).tolist() == sorted(range(len(s)), key=lambda i: s[i:])
 
 
 def test_prefix_counts_equal_the_library():
