@@ -24,68 +24,12 @@ LENGTH = 50
 #: Bytes of the strings whose hashes make anchors.
 GRAM = 20
 #: Bytes of text for each shard that anchors are dealt into.
-SHARD = 5_000_000
+SHARD = 2_000_000
 #: Bytes of text for each shard in which anchors are counted.
 MARKED = 32_000_000
 
 
-def induced_by_bucket(s: np.ndarray, size: int, smaller: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Order of all suffixes from that of the leftmost smaller ones, a whole bucket at a time: for few letters."""
-    counts = np.bincount(s, minlength=size)
-    tails, out = np.cumsum(counts), np.full(len(s), -1)
-    heads = tails - counts
-
-    def put(places: np.ndarray, at: np.ndarray, way: int) -> None:
-        places = places[np.argsort(s[places], kind="stable")]
-        letters = s[places]
-        rank = np.arange(len(places)) - np.searchsorted(letters, letters)
-        out[at[letters] + way * rank - (way < 0)] = places
-        at += way * np.bincount(letters, minlength=size)
-
-    def before(here: np.ndarray, kind: bool) -> np.ndarray:
-        here = here[here > 0] - 1
-        return here[smaller[here] == kind]
-
-    firsts, larger_end, smaller_start = tails.copy(), heads.copy(), tails.copy()
-    put(order[::-1], firsts, -1)
-    for c in range(size):
-        done = heads[c]
-        while done < larger_end[c]:
-            here, done = out[done : larger_end[c]], larger_end[c]
-            put(before(here, False), larger_end, 1)
-        put(before(out[firsts[c] : tails[c]], False), larger_end, 1)
-    for c in range(size - 1, -1, -1):
-        done = tails[c]
-        while smaller_start[c] < done:
-            here, done = out[smaller_start[c] : done][::-1], smaller_start[c]
-            put(before(here, True), smaller_start, -1)
-        put(before(out[heads[c] : larger_end[c]][::-1], True), smaller_start, -1)
-    return out
-
-
-def induced_one_by_one(s: np.ndarray, size: int, smaller: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """The same order, one suffix at a time: for many letters, whose buckets are small."""
-    tails = np.cumsum(np.bincount(s, minlength=size))
-    heads, at, tails = (tails - np.bincount(s, minlength=size)).tolist(), tails.tolist(), tails.tolist()
-    out, letters, kinds = [-1] * len(s), s.tolist(), smaller.tolist()
-    for i in order[::-1].tolist():
-        at[letters[i]] -= 1
-        out[at[letters[i]]] = i
-    for i in out:
-        if i > 0 and not kinds[i - 1]:
-            c = letters[i - 1]
-            out[heads[c]] = i - 1
-            heads[c] += 1
-    for k in range(len(out) - 1, -1, -1):
-        i = out[k]
-        if i > 0 and kinds[i - 1]:
-            c = letters[i - 1]
-            tails[c] -= 1
-            out[tails[c]] = i - 1
-    return np.array(out)
-
-
-def suffix_array(s: np.ndarray, size: int) -> np.ndarray:
+def suffix_array(s: list[int], size: int) -> list[int]:
     """Suffix array of numbers below ``size`` that end with a single 0, by induced sorting.
 
     Suffixes are classed as smaller or larger than the next one. The leftmost
@@ -93,39 +37,65 @@ def suffix_array(s: np.ndarray, size: int) -> np.ndarray:
     induce the order of all others in two sweeps.
     """
     n = len(s)
+    smaller = [False] * n
+    smaller[-1] = True
+    for i in range(n - 2, -1, -1):
+        smaller[i] = s[i] < s[i + 1] or (s[i] == s[i + 1] and smaller[i + 1])
+    first = [i for i in range(1, n) if smaller[i] and not smaller[i - 1]]
+    counts = [0] * size
+    for c in s:
+        counts[c] += 1
+
+    def induce(order: list[int]) -> list[int]:
+        out, tails, total = [-1] * n, [], 0
+        for c in counts:
+            total += c
+            tails.append(total)
+        at = tails[:]
+        for i in reversed(order):
+            at[s[i]] -= 1
+            out[at[s[i]]] = i
+        heads = [t - c for t, c in zip(tails, counts)]
+        for i in out:
+            if i > 0 and not smaller[i - 1]:
+                out[heads[s[i - 1]]] = i - 1
+                heads[s[i - 1]] += 1
+        for k in range(n - 1, -1, -1):
+            i = out[k]
+            if i > 0 and smaller[i - 1]:
+                tails[s[i - 1]] -= 1
+                out[tails[s[i - 1]]] = i - 1
+        return out
+
     if n == 1:
-        return np.zeros(1, np.int64)
-    step = np.diff(s.astype(np.int64))
-    change = np.minimum.accumulate(np.where(step != 0, np.arange(n - 1), n)[::-1])[::-1]
-    smaller = np.append(step[change] > 0, True)
-    first = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
-    induced = induced_by_bucket if size * 64 < n else induced_one_by_one
-    ends = np.zeros(n, np.int64)
-    ends[first] = np.append(first[1:] + 1, n)
-    order = induced(s, size, smaller, first)
-    order = order[ends[order] > 0]
-    raw, width = s.tobytes(), s.itemsize
-    parts = [raw[a:b] for a, b in zip((order * width).tolist(), (ends[order] * width).tolist())]
-    names = np.zeros(n, np.int64)
-    names[order] = np.cumsum([False, *(a != b for a, b in zip(parts, parts[1:]))])
-    last = int(names[order[-1]])
-    if last + 1 < len(first):
-        order = first[suffix_array(names[first], last + 1)]
-    return induced(s, size, smaller, order)
-
-
-def common_prefixes(s: np.ndarray, order: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each place in the text, how much its suffix shares with the one sorted before it, 50 at most.
-
-    ``starts`` marks the places where a 50-byte string starts; all others share nothing.
-    """
-    before, shared = np.zeros(len(s), np.int64), np.zeros(len(s), np.int64)
-    before[order[1:]] = order[:-1]
-    alive = np.flatnonzero(starts & starts[before])
-    alive = alive[alive != order[0]]
-    for k in range(LENGTH):
-        alive = alive[s[alive + k] == s[before[alive] + k]]
-        shared[alive] = k + 1
+        return [0]
+    ends = dict(zip(first, [i + 1 for i in first[1:]] + [n]))
+    names, name, last = {}, -1, None
+    for i in induce(first):
+        if i in ends:
+            part = s[i : ends[i]]
+            name += part != last
+            names[i], last = name, part
+    reduced = [names[i] for i in first]
+    if name + 1 < len(first):
+        return induce([first[i] for i in suffix_array(reduced, name + 1)])
+    return induce(sorted(first, key=names.__getitem__))
+
+
+def common_prefixes(s: list[int], order: list[int]) -> list[int]:
+    """For each place in the text, how much its suffix shares with the one sorted before it."""
+    before = [-1] * len(s)
+    for a, b in zip(order, order[1:]):
+        before[b] = a
+    shared, n = [0] * len(s), 0
+    for i, j in enumerate(before):
+        if j < 0:
+            n = 0
+            continue
+        while i + n < len(s) and j + n < len(s) and s[i + n] == s[j + n]:
+            n += 1
+        shared[i] = n
+        n = max(n - 1, 0)
     return shared
 
 
@@ -133,11 +103,10 @@ def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors, first and last starts of the runs of 50-byte strings that have one anchor."""
     if len(text) < LENGTH:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places = len(text) - GRAM + 1
-    eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
+    data, places = np.frombuffer(text, dtype=np.uint8).astype(np.uint64), len(text) - GRAM + 1
     hashes = np.zeros(places, dtype=np.uint64)
-    for i in (0, 8, GRAM - 8):
-        hashes = (hashes ^ eight[i : i + places]) * np.uint64(0x9E3779B97F4A7C15)
+    for i in range(GRAM):
+        hashes = (hashes ^ data[i : i + places]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     low = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(places, dtype=np.uint64)
     width, wanted = 1, LENGTH - GRAM + 1
@@ -194,31 +163,38 @@ def shared_anchors(fresh: DataFrame, shards: int) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(repeated, "id long, marks binary").groupBy("id").agg(F.collect_list("marks").alias("marks"))
 
 
-def least_holders(parts: list[bytes], holders: list[int]) -> list[np.ndarray]:
-    """For each 50-byte string of different parts, the smallest document that has it."""
-    if not parts:
-        return []
-    s = np.frombuffer(b"\0".join(parts) + b"\0\0", np.uint8).astype(np.uint16) + np.uint16(2)
-    sizes = np.array([len(p) + 1 for p in parts])
-    ends = np.cumsum(sizes)
-    s[ends - 1], s[-1] = 1, 0
-    left = np.append(np.repeat(ends - 1, sizes) - np.arange(ends[-1]), 0)
-    order = suffix_array(s, 258)
-    first = np.flatnonzero(common_prefixes(s, order, left >= LENGTH)[order] < LENGTH)
-    owners = np.append(np.repeat(np.array(holders), sizes), 0)[order]
-    least = np.empty(len(s), np.int64)
-    least[order] = np.repeat(np.minimum.reduceat(owners, first), np.diff(np.append(first, len(s))))
-    return [least[a : b - LENGTH] for a, b in zip((ends - sizes).tolist(), ends.tolist())]
-
-
-def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def least_holders(parts: list[bytes], holders: list[int]) -> list[list[int]]:
+    """For each 50-byte string of different parts of one anchor, the smallest document that has it."""
+    least = [[h] * (len(p) - LENGTH + 1) for p, h in zip(parts, holders)]
+    if len(parts) == 1:
+        return least
+    s, owner, starts = [], [], []
+    for k, text in enumerate(parts):
+        starts.append(len(s))
+        s += [c + len(parts) + 1 for c in text] + [k + 1]
+        owner += [k] * (len(text) + 1)
+    s.append(0)
+    order = suffix_array(s, len(parts) + 257)
+    shared, group = common_prefixes(s, order), []
+    for i in [*order[1:], -1]:
+        if i < 0 or shared[i] < LENGTH:
+            if len(group) > 1:
+                low = min(holders[owner[g]] for g in group)
+                for g in group:
+                    least[owner[g]][g - starts[owner[g]]] = low
+            group = []
+        group.append(i)
+    return least
+
+
+def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     """Sorted spans with those that touch or overlap made one."""
-    out: list[tuple[int, int]] = []
+    out: list[list[int]] = []
     for a, b in sorted(spans):
         if out and a <= out[-1][1]:
-            out[-1] = (out[-1][0], max(out[-1][1], b))
+            out[-1][1] = max(out[-1][1], b)
         else:
-            out.append((a, b))
+            out.append([a, b])
     return out
 
 
@@ -257,20 +233,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         anchors: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
         for anchor, part, ids, starts in zip(*(group[c].to_pylist() for c in ("anchor", "part", "ids", "starts"))):
             anchors.setdefault(anchor, {}).setdefault(part, []).extend(zip(ids, starts))
-        several = [of for of in anchors.values() if len({own for places in of.values() for own, _ in places}) > 1]
-        mixed = [(part, places) for of in several if len(of) > 1 for part, places in of.items()]
-        least = least_holders([part for part, _ in mixed], [min(places)[0] for _, places in mixed])
-        alike = [(part, places) for of in several if len(of) == 1 for part, places in of.items()]
-        least += [np.array([min(places)[0]]) for _, places in alike]
         spans: dict[int, list] = {}
-        for (part, places), lows in zip(mixed + alike, least):
-            low, high = int(lows.min()), int(lows.max())
-            for own, start in places:
-                if high < own:
-                    spans.setdefault(own, []).append((start, start + len(part)))
-                elif low < own:
-                    gone = np.flatnonzero(lows < own).tolist()
-                    spans.setdefault(own, []).extend(merged([(start + i, start + i + LENGTH) for i in gone]))
+        for places in anchors.values():
+            if len({own for of in places.values() for own, _ in of}) > 1:
+                least = least_holders(list(places), [min(of)[0] for of in places.values()])
+                for of, lows in zip(places.values(), least):
+                    for own, start in of:
+                        gone = merged([(start + i, start + i + LENGTH) for i, low in enumerate(lows) if low < own])
+                        spans.setdefault(own, []).extend(gone)
         flat = [(own, a, b) for own, of in spans.items() for a, b in merged(of)]
         return pa.table({n: pa.array([f[i] for f in flat], pa.int64()) for i, n in enumerate(("id", "a", "b"))})
 
@@ -286,7 +256,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for batch in batches:
             out = []
             for t, copy, of in zip(*(c.to_pylist() for c in batch.columns[1:])):
-                gone = [(0, len(t))] if copy and len(t) >= LENGTH else merged([(s["a"], s["b"]) for s in of or []])
+                gone = [[0, len(t)]] if copy and len(t) >= LENGTH else merged([(s["a"], s["b"]) for s in of or []])
                 edges = [0, *(e for span in gone for e in span), len(t)]
                 kept = b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 out.append((len(t), len(t) - len(kept), len(gone), hashlib.sha256(kept).hexdigest(), kept))
