@@ -11,6 +11,7 @@ strings are equal.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from tolvane.llm.rows import SMALL, documents, small_side, stored
 
 LENGTH = 50
 #: Bytes of the strings whose hashes make anchors.
-GRAM = 20
+GRAM = 32
 #: Bytes of text for each shard that anchors are dealt into.
 SHARD = 2_000_000
 #: Bytes of text for each shard in which anchors are counted.
@@ -99,14 +100,15 @@ def common_prefixes(s: list[int], order: list[int]) -> list[int]:
     return shared
 
 
-def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchors, first and last starts of the runs of 50-byte strings that have one anchor."""
+def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchors, their places, and first and last starts of the runs of 50-byte strings that have one anchor."""
     if len(text) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    data, places = np.frombuffer(text, dtype=np.uint8).astype(np.uint64), len(text) - GRAM + 1
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    places = len(text) - GRAM + 1
+    eight = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
     hashes = np.zeros(places, dtype=np.uint64)
-    for i in range(GRAM):
-        hashes = (hashes ^ data[i : i + places]) * np.uint64(0x9E3779B97F4A7C15)
+    for i in (*range(0, GRAM - 8, 8), GRAM - 8):
+        hashes = (hashes ^ eight[i : i + places]) * np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> np.uint64(29)
     low = (hashes >> np.uint64(32) << np.uint64(32)) | np.arange(places, dtype=np.uint64)
     width, wanted = 1, LENGTH - GRAM + 1
@@ -116,7 +118,7 @@ def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width += step
     anchor = (low & np.uint64(0xFFFFFFFF)).astype(np.int64)
     starts = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return hashes[anchor[starts]], starts, np.append(starts[1:] - 1, len(anchor) - 1)
+    return hashes[anchor[starts]], anchor[starts], starts, np.append(starts[1:] - 1, len(anchor) - 1)
 
 
 def short_marks(anchors: np.ndarray) -> np.ndarray:
@@ -163,21 +165,27 @@ def shared_anchors(fresh: DataFrame, shards: int) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(repeated, "id long, marks binary").groupBy("id").agg(F.collect_list("marks").alias("marks"))
 
 
-def least_holders(parts: list[bytes], holders: list[int]) -> list[list[int]]:
-    """For each 50-byte string of different parts of one anchor, the smallest document that has it."""
-    least = [[h] * (len(p) - LENGTH + 1) for p, h in zip(parts, holders)]
-    if len(parts) == 1:
+def least_holders(parts: list[tuple[bytes, int]], holders: list[int]) -> list[list[int]]:
+    """For each 50-byte string of different parts of one anchor, the smallest document that has it.
+
+    Every such string holds the anchor's own bytes, whose place comes with each
+    part, so they stand in the sorted text as one letter.
+    """
+    least = [[h] * (len(p) - LENGTH + 1) for (p, _), h in zip(parts, holders)]
+    if len(parts) < 2:
         return least
-    s, owner, starts = [], [], []
-    for k, text in enumerate(parts):
+    s, owner, starts, above = [], [], [], len(parts) + 1
+    for k, (text, at) in enumerate(parts):
         starts.append(len(s))
-        s += [c + len(parts) + 1 for c in text] + [k + 1]
-        owner += [k] * (len(text) + 1)
+        s += [*(c + above for c in text[:at]), 256 + above, *(c + above for c in text[at + GRAM :]), k + 1]
+        owner += [k] * (len(s) - starts[k])
     s.append(0)
-    order = suffix_array(s, len(parts) + 257)
+    letters = {c: i for i, c in enumerate(sorted(set(s)))}
+    s = [letters[c] for c in s]
+    order = suffix_array(s, len(letters))
     shared, group = common_prefixes(s, order), []
     for i in [*order[1:], -1]:
-        if i < 0 or shared[i] < LENGTH:
+        if i < 0 or shared[i] <= LENGTH - GRAM:
             if len(group) > 1:
                 low = min(holders[owner[g]] for g in group)
                 for g in group:
@@ -187,6 +195,18 @@ def least_holders(parts: list[bytes], holders: list[int]) -> list[list[int]]:
     return least
 
 
+def may_share(parts: list[tuple[bytes, int]]) -> list[bool]:
+    """Whether each part, given with its anchor's place, can have a 50-byte string that another part has too.
+
+    Such a string holds the anchor and half of its other bytes, or more, on one
+    side. So the parts must agree in the anchor and that half before or after it.
+    """
+    half = (LENGTH - GRAM) // 2
+    sides = [(t[at - half : at] if at >= half else None, t[at + GRAM : at + GRAM + half]) for t, at in parts]
+    before, after = (Counter(side) for side in zip(*sides))
+    return [a is not None and before[a] > 1 or after[b] > 1 for a, b in sides]
+
+
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
     """Sorted spans with those that touch or overlap made one."""
     out: list[list[int]] = []
@@ -218,25 +238,30 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+            parts: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
             for own, t, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                t, (anchors, first, last) = t.as_py(), anchored_runs(t.as_py())
+                t, (anchors, at, first, last) = t.as_py(), anchored_runs(t.as_py())
                 shared = np.isin(short_marks(anchors), np.frombuffer(b"".join(marks), np.uint32))
-                for anchor, a, b in zip(*(c[shared].tolist() for c in (anchors.view(np.int64), first, last))):
-                    parts.setdefault((anchor, t[a : b + LENGTH]), []).append((own, a))
+                for anchor, place, a, b in zip(*(c[shared].tolist() for c in (anchors.view(np.int64), at - first, first, last))):
+                    parts.setdefault((anchor, place, t[a : b + LENGTH]), []).append((own, a))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([anchor for anchor, _ in parts], pa.int64()), pa.array([part for _, part in parts], pa.binary()),
+                [*(pa.array([part[i] for part in parts], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))),
                  *(pa.array([[place[i] for place in of] for of in parts.values()], pa.list_(pa.int64())) for i in (0, 1))],
-                names=["anchor", "part", "ids", "starts"])
+                names=["anchor", "place", "part", "ids", "starts"])
 
     def match(group: pa.Table) -> pa.Table:
-        anchors: dict[int, dict[bytes, list[tuple[int, int]]]] = {}
-        for anchor, part, ids, starts in zip(*(group[c].to_pylist() for c in ("anchor", "part", "ids", "starts"))):
-            anchors.setdefault(anchor, {}).setdefault(part, []).extend(zip(ids, starts))
+        anchors: dict[int, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
+        for anchor, place, part, ids, starts in zip(*(c.to_pylist() for c in group.select(["anchor", "place", "part", "ids", "starts"]).columns)):
+            anchors.setdefault(anchor, {}).setdefault((part, place), []).extend(zip(ids, starts))
         spans: dict[int, list] = {}
         for places in anchors.values():
             if len({own for of in places.values() for own, _ in of}) > 1:
-                least = least_holders(list(places), [min(of)[0] for of in places.values()])
+                holders = [min(of)[0] for of in places.values()]
+                least = [[low] * (len(part) - LENGTH + 1) for (part, _), low in zip(places, holders)]
+                parts = list(places)
+                several = [k for k, may in enumerate(may_share(parts)) if may]
+                for k, lows in zip(several, least_holders([parts[k] for k in several], [holders[k] for k in several])):
+                    least[k] = lows
                 for of, lows in zip(places.values(), least):
                     for own, start in of:
                         gone = merged([(start + i, start + i + LENGTH) for i, low in enumerate(lows) if low < own])
@@ -245,7 +270,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({n: pa.array([f[i] for f in flat], pa.int64()) for i, n in enumerate(("id", "a", "b"))})
 
     shared = shared_anchors(fresh, max(16, size // MARKED))
-    parts = fresh.join(shared, "id").mapInArrow(cut, "anchor long, part binary, ids array<long>, starts array<long>")
+    parts = fresh.join(shared, "id").mapInArrow(cut, "anchor long, place long, part binary, ids array<long>, starts array<long>")
     parts = parts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
     found = stored(parts.groupBy("shard").applyInArrow(match, "id long, a long, b long"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
