@@ -27,7 +27,9 @@ GRAM = 32
 #: Bytes of text for each shard that anchors are dealt into.
 SHARD = 2_000_000
 #: Bytes of text for each shard in which anchors are counted.
-MARKED = 32_000_000
+MARKED = 20_000_000
+#: Parts that a task gathers before it sends them on.
+PARTS = 150_000
 
 
 def suffix_array(s: list[int], size: int) -> list[int]:
@@ -236,18 +238,24 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     shards = max(16, size // SHARD)
 
+    def packed(parts: dict[tuple[int, int, bytes], list[tuple[int, int]]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array((part[i] for part in parts), kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))),
+             *(pa.array(([place[i] for place in of] for of in parts.values()), pa.list_(pa.int64())) for i in (0, 1))],
+            names=["anchor", "place", "part", "ids", "starts"])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
         for batch in batches:
-            parts: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
             for own, t, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 t, (anchors, at, first, last) = t.as_py(), anchored_runs(t.as_py())
                 shared = np.isin(short_marks(anchors), np.frombuffer(b"".join(marks), np.uint32))
                 for anchor, place, a, b in zip(*(c[shared].tolist() for c in (anchors.view(np.int64), at - first, first, last))):
                     parts.setdefault((anchor, place, t[a : b + LENGTH]), []).append((own, a))
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array([part[i] for part in parts], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))),
-                 *(pa.array([[place[i] for place in of] for of in parts.values()], pa.list_(pa.int64())) for i in (0, 1))],
-                names=["anchor", "place", "part", "ids", "starts"])
+                if len(parts) > PARTS:
+                    yield packed(parts)
+                    parts = {}
+        yield packed(parts)
 
     def match(group: pa.Table) -> pa.Table:
         anchors: dict[int, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
