@@ -1,4 +1,4 @@
-"""Linking admitted uploads to product drawing slots and mold specifications."""
+"""Linking admitted uploads to product drawing slots and mold specifications, and clearing them."""
 
 from __future__ import annotations
 
@@ -51,3 +51,23 @@ def link_documents(file_listing: DataFrame, products: DataFrame, molds: DataFram
         *[F.coalesce("_pm", "specifications_pdf").alias(c) if c == "specifications_pdf" else F.col(c)
           for c in molds.columns])
     return {"links": links, "rejected": rejected, "products": new_products, "molds": new_molds}
+
+
+def clear_documents(requests: DataFrame, products: DataFrame, molds: DataFrame) -> dict[str, DataFrame]:
+    """Take drawings off products and specifications off molds; the new ``products`` and ``molds`` tables.
+
+    ``requests`` has ``target`` ('product' or 'mold'), ``owner_id`` and, for
+    products, ``slot``: 2 clears the second drawing, anything else the first.
+    Unknown owners, empty slots and repeated requests change nothing.
+    """
+    slot = F.when(F.col("target") == F.lit("mold"), "specifications_pdf").when(
+        F.col("slot") == 2, "drawing_path_2").otherwise("drawing_path")
+    asked = requests.groupBy("target", "owner_id").agg(F.collect_set(slot).alias("_clear"))
+
+    def cleared(table: DataFrame, target: str, columns: tuple[str, ...]) -> DataFrame:
+        own = asked.filter(F.col("target") == F.lit(target)).select(F.col("owner_id").alias("_owner"), "_clear")
+        keep = {c: F.when(~F.coalesce(F.array_contains("_clear", c), F.lit(False)), F.col(c)).alias(c) for c in columns}
+        return table.join(own, table["id"] == own["_owner"], "left").select(*[keep.get(c, F.col(c)) for c in table.columns])
+
+    return {"products": cleared(products, "product", ("drawing_path", "drawing_path_2")),
+            "molds": cleared(molds, "mold", ("specifications_pdf",))}

@@ -95,12 +95,11 @@ def measurement_report(measurements: DataFrame, dimensions: DataFrame, products:
 
 
 def detailed_report(measurements: DataFrame, dimensions: DataFrame, products: DataFrame, start, end,
-                    product_id: int | None = None, keep_date_only: bool = False) -> DataFrame:
+                    product_id: int | None = None) -> DataFrame:
     """The period report plus the verdict on the unrounded reading."""
     rows = report_rows(measurements, dimensions, products, start, end, product_id)
     rows = rows.withColumn("in_tolerance", in_tolerance())
-    extra = ["date_only"] if keep_date_only else []
-    return global_rank(rows, report_order()).select(*REPORT_COLUMNS, "in_tolerance", *extra)
+    return global_rank(rows, report_order()).select(*REPORT_COLUMNS, "in_tolerance")
 
 
 def tolerance_text(plus=None, minus=None):
@@ -110,11 +109,11 @@ def tolerance_text(plus=None, minus=None):
     return F.concat(F.lit("+"), plain_number(plus), F.lit("/-"), plain_number(minus))
 
 
-def format_report(report: DataFrame) -> DataFrame:
-    """Display form of a detailed report (which must carry ``date_only``)."""
-    return report.select(
+def format_report(rows: DataFrame) -> DataFrame:
+    """Display form of report rows: date text, tolerance text and verdict."""
+    return rows.select(
         "id", display_timestamp(F.col("measurement_date"), F.col("date_only")).alias("measurement_date"),
-        tolerance_text().alias("tolerance"), "in_tolerance")
+        tolerance_text().alias("tolerance"), in_tolerance().alias("in_tolerance"))
 
 
 def export_rows(measurements: DataFrame, dimensions: DataFrame, products: DataFrame, start, end,

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tolvane.operators.ordered import global_rank
-
 PER_PAGE = 50
 
 
@@ -20,15 +18,16 @@ def page_bounds(page: int, per_page: int = PER_PAGE) -> tuple[int, int]:
     return (page - 1) * per_page + 1, page * per_page
 
 
-def paginate(df: DataFrame, order: Sequence[Column] | None, page: int, per_page: int = PER_PAGE,
+def paginate(df: DataFrame, order: Sequence[Column], page: int, per_page: int = PER_PAGE,
              rank_col: str = "rank") -> DataFrame:
-    """Rows ``(page-1)*per_page + 1`` to ``page*per_page`` of ``order``, keeping their ``rank``.
+    """Rows ``(page-1)*per_page + 1`` to ``page*per_page`` of ``order``, with their position as ``rank_col``.
 
-    When ``order`` is None the frame must already carry ``rank_col``.
+    ``order`` must be a total order. Every task keeps only the rows up to the
+    page's end, and only the page itself is numbered.
     """
-    lo, hi = page_bounds(page, per_page)
-    ranked = df if order is None else global_rank(df, order, name=rank_col)
-    return ranked.filter(F.col(rank_col).between(lo, hi))
+    lo, _ = page_bounds(page, per_page)
+    rows = df.orderBy(*order).offset(lo - 1).limit(per_page)
+    return rows.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) + (lo - 1)).cast("bigint"))
 
 
 def page_info(totals: DataFrame, page: int, per_page: int = PER_PAGE) -> DataFrame:

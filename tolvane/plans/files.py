@@ -47,8 +47,8 @@ def document_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_page(spark: SparkSession, root: str, page: int = 1, per_page: int = 50) -> DataFrame:
-    catalog = srcdocs.document_catalog(tables(spark, root).file_listing)
-    return paginate(catalog, None, page, per_page).select("seq", "rank", "name")
+    files = srcdocs.pdf_files(tables(spark, root).file_listing)
+    return paginate(files, srcdocs.catalog_order(), page, per_page).select("seq", "rank", "name")
 
 
 def screen_documents(spark: SparkSession, root: str) -> DataFrame:

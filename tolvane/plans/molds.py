@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tolvane.functions.labels import maintenance_label
 from tolvane.functions.text import is_pdf_name
 from tolvane.operators import cycles as cyc, molds as mo
-from tolvane.operators.paging import page_bounds, page_info as paging_figures
+from tolvane.operators.paging import paginate, page_info as paging_figures
 from tolvane.session import job_folder
 from tolvane.sources.sinks import input_token, is_complete, path_exists, write_json_documents
 from tolvane.sources.tables import tables
@@ -48,9 +48,8 @@ def mold_dashboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def molds_page(spark: SparkSession, root: str, page: int = 3, per_page: int = 50) -> DataFrame:
-    lo, hi = page_bounds(page, per_page)
-    overview = mold_overview(spark, root)
-    return overview.filter(F.col("rank").between(lo, hi)).select(
+    t = tables(spark, root)
+    return paginate(mo.overview_rows(t.molds, t.products), mo.newest_first(), page, per_page).select(
         "id", "rank", "mold_name", "product_name", "maintenance_status")
 
 

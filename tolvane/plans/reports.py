@@ -38,9 +38,7 @@ def detailed_report(spark: SparkSession, root: str, start=REPORT_START, end=REPO
 def format_report(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END,
                   product_id: int | None = None) -> DataFrame:
     t = tables(spark, root)
-    report = ins.detailed_report(t.measurements, t.dimensions, t.products, start, end, product_id,
-                                 keep_date_only=True)
-    return ins.format_report(report)
+    return ins.format_report(ins.report_rows(t.measurements, t.dimensions, t.products, start, end, product_id))
 
 
 def export_measurements(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END,

@@ -17,10 +17,18 @@ DRAWING_LIMIT = 10 * 1024 * 1024
 TOLERANCE_TABLE_LIMIT = 50 * 1024 * 1024
 
 
+def catalog_order() -> list:
+    """File name in binary order, then ``seq``."""
+    return [F.col("name").asc(), F.col("seq").asc()]
+
+
+def pdf_files(file_listing: DataFrame) -> DataFrame:
+    return file_listing.filter(is_pdf_name(F.col("name")))
+
+
 def document_catalog(file_listing: DataFrame) -> DataFrame:
     """Every listed file with a PDF name, ranked by name (binary order) then ``seq``."""
-    rows = file_listing.filter(is_pdf_name(F.col("name")))
-    return global_rank(rows, [F.col("name").asc(), F.col("seq").asc()]).select("seq", "rank", "name", "length")
+    return global_rank(pdf_files(file_listing), catalog_order()).select("seq", "rank", "name", "length")
 
 
 def list_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
