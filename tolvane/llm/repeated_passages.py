@@ -242,7 +242,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.RecordBatch.from_arrays(
             [*(pa.array((part[i] for part in parts), kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))),
              *(pa.array(([place[i] for place in of] for of in parts.values()), pa.list_(pa.int64())) for i in (0, 1))],
-            names=["anchor", "place", "part", "ids", "starts"])
+            names=["shard", "place", "part", "ids", "starts"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
@@ -250,17 +250,17 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for own, t, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 t, (anchors, at, first, last) = t.as_py(), anchored_runs(t.as_py())
                 shared = np.isin(short_marks(anchors), np.frombuffer(b"".join(marks), np.uint32))
-                for anchor, place, a, b in zip(*(c[shared].tolist() for c in (anchors.view(np.int64), at - first, first, last))):
-                    parts.setdefault((anchor, place, t[a : b + LENGTH]), []).append((own, a))
+                for shard, place, a, b in zip(*(c[shared].tolist() for c in (anchors % np.uint64(shards), at - first, first, last))):
+                    parts.setdefault((shard, place, t[a : b + LENGTH]), []).append((own, a))
                 if len(parts) > PARTS:
                     yield packed(parts)
                     parts = {}
         yield packed(parts)
 
     def match(group: pa.Table) -> pa.Table:
-        anchors: dict[int, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
-        for anchor, place, part, ids, starts in zip(*(c.to_pylist() for c in group.select(["anchor", "place", "part", "ids", "starts"]).columns)):
-            anchors.setdefault(anchor, {}).setdefault((part, place), []).extend(zip(ids, starts))
+        anchors: dict[bytes, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
+        for place, part, ids, starts in zip(*(c.to_pylist() for c in group.select(["place", "part", "ids", "starts"]).columns)):
+            anchors.setdefault(part[place : place + GRAM], {}).setdefault((part, place), []).extend(zip(ids, starts))
         spans: dict[int, list] = {}
         for places in anchors.values():
             if len({own for of in places.values() for own, _ in of}) > 1:
@@ -278,8 +278,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         return pa.table({n: pa.array([f[i] for f in flat], pa.int64()) for i, n in enumerate(("id", "a", "b"))})
 
     shared = shared_anchors(fresh, max(16, size // MARKED))
-    parts = fresh.join(shared, "id").mapInArrow(cut, "anchor long, place long, part binary, ids array<long>, starts array<long>")
-    parts = parts.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    parts = fresh.join(shared, "id").mapInArrow(cut, "shard long, place long, part binary, ids array<long>, starts array<long>")
     found = stored(parts.groupBy("shard").applyInArrow(match, "id long, a long, b long"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
     if found.count() <= SMALL:
