@@ -63,6 +63,24 @@ def test_similar_groups_equal_brute_force(docs, texts):
     assert all(got[i] == (len(s), want[i]) for i, s in enumerate(sets))
 
 
+def test_near_copies_are_found_among_long_texts_that_quote_them(spark):
+    """In every band that two short texts share, the smallest and the largest id belong to long texts unlike them."""
+    notice = [f"notice{i}" for i in range(24)]
+    rows = [(1000, " ".join([*notice, "one", "two"])), (1001, " ".join([*notice, "three", "four"]))]
+    low = [similar_texts.min_hashes(similar_texts.ngrams(t.encode())).reshape(similar_texts.BANDS, -1) for _, t in rows]
+    for band in np.flatnonzero((low[0] == low[1]).all(axis=1)):
+        for key in (band, 2000 + band):
+            text, word = notice[:], 0
+            while len(text) < 200:
+                word += 1
+                added = similar_texts.min_hashes(similar_texts.ngrams(" ".join([*text[-4:], f"w{key}x{word}"]).encode()))
+                if (added.reshape(similar_texts.BANDS, -1)[band] > low[0][band]).all():
+                    text.append(f"w{key}x{word}")
+            rows.append((int(key), " ".join(text)))
+    groups = similar_texts.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert [tuple(r) for r in groups.where("component_id != doc_id").collect()] == [(1001, 22, 1000)]
+
+
 def test_repeats_equal_brute_force(docs, texts):
     got, seen = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}, set()
     for i, t in enumerate(texts):

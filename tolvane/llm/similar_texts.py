@@ -10,13 +10,13 @@ as its remaining length cannot reach the overlap that a link needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tolvane.llm.rows import connected_components, documents, small_side, stored, without_keys
@@ -30,6 +30,8 @@ BANDS, BAND = 32, 3
 UNLIKE = 0.25
 #: N-grams in one tree; larger blocks are cut into parts, and every two parts meet in a tree.
 TREE = 1_000_000
+#: Texts of a band that are compared in one task; larger bands are cut into parts, and every two parts meet.
+COMPARED = 4096
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 1 << 32, BANDS * BAND, dtype=np.uint32) | np.uint32(1)
 _SHIFTS = _random.integers(0, 1 << 32, BANDS * BAND, dtype=np.uint32)
@@ -127,32 +129,49 @@ def linked(tree: Branch, sets: list[np.ndarray], query: int, held: np.ndarray) -
     held[own] = False
 
 
-def join_block(grams: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect whatever is connected in a block.
+def connecting_links(groups: np.ndarray, ask: Callable[[int], Iterable[int]]) -> list[tuple[int, int]]:
+    """Links that connect whatever ``ask`` connects, for texts that are in ``groups`` already.
 
     A link between two components has an end outside the largest one, so texts
     inside the largest never ask. A dense block is done after a few queries.
     """
-    ranks, places, often = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
-    rank = np.empty(len(ranks), dtype=np.int64)
-    rank[np.argsort(often, kind="stable")] = np.arange(len(ranks))
-    sets = [np.sort(r) for r in np.split(rank[places], np.cumsum([len(g) for g in grams])[:-1])]
-    tree, held = prefix_tree(sets), np.zeros(len(ranks), dtype=bool)
-    component = np.arange(len(sets))
-    size, asked, links = np.ones(len(sets), dtype=np.int64), np.zeros(len(sets), dtype=bool), []
+    component = np.unique(groups, return_inverse=True)[1]
+    size, asked, links = np.bincount(component), np.zeros(len(groups), dtype=bool), []
     while True:
         open_texts = np.flatnonzero(~asked & (component != size.argmax()))
         if not len(open_texts):
             return links
         query = int(open_texts[0])
         asked[query] = True
-        for other in linked(tree, sets, query, held):
+        for other in ask(query):
             a, b = component[query], component[other]
             if a != b:
                 a, b = (a, b) if size[a] >= size[b] else (b, a)
                 component[component == b] = a
                 size[a], size[b] = size[a] + size[b], 0
-                links.append((query, other))
+                links.append((query, int(other)))
+
+
+def join_block(grams: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect whatever is connected in a block."""
+    ranks, places, often = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+    rank = np.empty(len(ranks), dtype=np.int64)
+    rank[np.argsort(often, kind="stable")] = np.arange(len(ranks))
+    sets = [np.sort(r) for r in np.split(rank[places], np.cumsum([len(g) for g in grams])[:-1])]
+    tree, held = prefix_tree(sets), np.zeros(len(ranks), dtype=bool)
+    return connecting_links(np.arange(len(sets)), lambda query: linked(tree, sets, query, held))
+
+
+def join_band(groups: np.ndarray, low: np.ndarray) -> list[tuple[int, int]]:
+    """Links between the groups of a band whose texts may be similar by their min-hashes."""
+    return connecting_links(groups, lambda query: np.flatnonzero((low == low[query]).sum(axis=1) >= UNLIKE * BANDS * BAND))
+
+
+def in_pairs_of_parts(rows: DataFrame, key: str, parts: Column) -> DataFrame:
+    """Each row once for every part that its own meets, as ``first`` and ``second``; any two rows meet somewhere."""
+    own, other = F.pmod(F.xxhash64(key), parts), F.col("_other")
+    return rows.withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1))).select(
+        *rows.columns, F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,7 +195,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = stored(texts.mapInArrow(sketch, "id long, n long, same binary, low array<int>"))
     nodes = stored(rows.where("same is not null and id is not null").groupBy("same").agg(F.min("id").alias("node"), F.first("low").alias("low")))
 
-    # Texts of a band hang on the smallest and the largest node in it.
+    # Texts of a band hang on the smallest and the largest node in it, if they are like it.
     places = [F.xxhash64(F.lit(i), *(F.col("low")[i * BAND + j] for j in range(BAND))) for i in range(BANDS)]
     banded = nodes.select("node", F.explode(F.array(*places)).alias("band"))
     hubs = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b")
@@ -184,16 +203,28 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     low = nodes.select("node", "low")
     near = near.join(low, "node").join(low.select(F.col("node").alias("hub"), F.col("low").alias("hub_low")), "hub")
     same = F.size(F.filter(F.zip_with("low", "hub_low", lambda a, b: a == b), lambda x: x))
-    blocks = connected_components(near.where(same >= UNLIKE * BANDS * BAND).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    hung = connected_components(near.where(same >= UNLIKE * BANDS * BAND).select(F.col("node").alias("a"), F.col("hub").alias("b")))
+
+    # Where that leaves a band in several groups, all its texts are compared. Up to three have all met above.
+    placed = banded.join(hung, "node", "left").select("band", "node", F.coalesce("component", "node").alias("group"))
+    split = placed.groupBy("band").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("a"), F.max("group").alias("b"))
+    split = split.where("texts > 3 and a != b").select("band", F.ceil(F.col("texts") / COMPARED).cast("int").alias("parts"))
+    compared = in_pairs_of_parts(placed.join(split, "band"), "node", F.col("parts")).join(low, "node")
+
+    def compare(group: pa.Table) -> pa.Table:
+        nodes, low = group["node"].to_numpy(), group["low"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        links = np.array(join_band(group["group"].to_numpy(), low), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": nodes[links[:, 0]], "b": nodes[links[:, 1]]})
+
+    alike = compared.groupBy("band", "first", "second").applyInArrow(compare, "a long, b long")
+    blocks = connected_components(hung.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(alike))
 
     # The texts of each block meet in one tree, or in one for every two parts of a large block.
     sized = blocks.join(rows.select(F.col("id").alias("node"), "n").dropDuplicates(["node"]), "node")
     parts = sized.groupBy("component").agg(F.ceil(F.sum("n") * 2 / TREE).cast("int").alias("parts"))
     dealt = stored(sized.join(parts, "component").select(F.col("node").alias("id"), F.col("component").alias("block"), "parts"))
     met = texts.join(small_side(dealt), "id")
-    own, other = F.pmod(F.xxhash64("id"), F.col("parts")), F.col("other")
-    met = met.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "text", "block", F.least(own, other).alias("first"), F.greatest(own, other).alias("second"))
+    met = in_pairs_of_parts(met.select("id", "text", "block", "parts"), "id", F.col("parts")).drop("parts")
 
     def join(group: pa.Table) -> pa.Table:
         ids = group["id"].to_pylist()
