@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tolvane.llm import (decontamination, language, language_model, mixing, neighbours, repeated_passages, sharding,
@@ -133,6 +134,17 @@ def test_neighbours_find_nine_of_ten(spark):
     assert neighbours.nearest_neighbours(vectors.limit(0), vectors).collect() == []
 
 
+def test_neighbours_are_found_in_a_larger_table(spark):
+    points = np.random.default_rng(2).normal(size=(40_000, 64))
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(points)), "embedding": list(points)}))
+    got = neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 1000 = 0")).toPandas()
+    hits = 0
+    for q in range(0, len(points), 1000):
+        far = np.linalg.norm(points - points[q], axis=1)
+        hits += len(set(np.argsort(far)[1:11]) & set(got[got.query_id == q].vec_id))
+    assert hits >= 360
+
+
 def test_disguised_words_are_restored(spark):
     plain = spark.createDataFrame([(i, "the idiot and the stupid moron went home") for i in range(50)], "doc_id long, text string")
     reader = toxicity.Reader(toxicity.letter_model(plain))

@@ -1,14 +1,14 @@
 """Approximate nearest neighbours with a forest of random-projection trees.
 
 Each tree halves a sample again and again by the plane between two random
-points, and every vector is filed under the leaf it falls into. A query walks
-all trees through one priority queue, nearest plane first, and the vectors of
-the leaves it reaches are ranked by their exact distance.
+points, and every vector is filed under the leaf it falls into. A query takes
+the leaves of all trees in one order, nearest plane first, and the vectors of
+the leaves it reaches are ranked by their exact distance. How many leaves that
+takes is measured on some queries whose true neighbours are looked up.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -23,8 +23,11 @@ NEIGHBOURS = 10
 TREES = 10
 #: Vectors that a leaf holds on average.
 LEAF = 256
-#: Leaves that a query looks into, over all trees.
+#: Leaves that a query looks into at least, over all trees.
 LEAVES = 60
+#: Share of the true neighbours that the sampled queries must find, and their number.
+RECALL = 0.95
+TRIALS = 200
 #: Rows of the sample that fixes the planes. Every row is filed, in the sample or not.
 SAMPLE = 20_000
 SEED = 20
@@ -62,20 +65,54 @@ class Forest:
             out[tree] = (tree << self.depth) + node - len(normals)
         return out
 
-    def search(self, query: np.ndarray, leaves: int) -> list[int]:
-        """The leaves nearest to a query: those behind the planes that it is closest to come first."""
-        far = self.normals @ query - self.offsets
-        inner = far.shape[1]
-        queue = [(0.0, tree, 0) for tree in range(len(far))]
-        found = []
-        while queue and len(found) < leaves:
-            gap, tree, node = heapq.heappop(queue)
-            while node < inner:
-                side = far[tree, node]
-                heapq.heappush(queue, (max(gap, abs(side)), tree, 2 * node + 1 + (side <= 0)))
-                node = 2 * node + 1 + int(side > 0)
-            found.append((tree << self.depth) + node - inner)
-        return found
+    def search(self, query: np.ndarray, leaves: int | None = None) -> np.ndarray:
+        """The leaves nearest to a query, all if no number is given: those behind the planes that it is closest to come first."""
+        far = np.einsum("tnd,d->tn", self.normals, query) - self.offsets
+        gaps = np.zeros((len(far), 1))
+        for level in range(self.depth):
+            side = far[:, (1 << level) - 1 : (2 << level) - 1]
+            gaps = np.maximum(gaps[:, :, None], np.stack([np.maximum(side, 0), np.maximum(-side, 0)], axis=2)).reshape(len(far), -1)
+        return np.argsort(gaps, axis=None, kind="stable")[:leaves]
+
+
+def true_neighbours(rows: DataFrame, ids: np.ndarray, points: np.ndarray, k: int) -> dict[int, np.ndarray]:
+    """The ``k`` nearest vectors of each point by comparison with all ``(id, v)``, the point's own id excepted."""
+    shared = rows.sparkSession.sparkContext.broadcast((ids, points))
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, points = shared.value
+        for batch in batches:
+            if len(batch):
+                own, held = batch.column(0).to_numpy(), _matrix(batch)
+                far = np.square(points).sum(axis=1)[:, None] - 2 * points @ held.T + np.square(held).sum(axis=1)
+                far[ids[:, None] == own] = np.inf
+                best = np.argsort(far, axis=1)[:, :k]
+                at, place = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(far[at, place]), batch.column(1).take(pa.array(place))],
+                                                 names=["query", "far", "v"])
+
+    found = rows.select(F.col("id").cast("long"), "v").mapInArrow(nearest, "query long, far double, v array<double>").where("far < double('inf')")
+    place = F.row_number().over(Window.partitionBy("query").orderBy("far"))
+    near: dict[int, list[list[float]]] = {}
+    for r in found.withColumn("place", place).where(F.col("place") <= k).collect():
+        near.setdefault(r["query"], []).append(r.v)
+    return {query: np.array(v) for query, v in near.items()}
+
+
+def leaves_needed(forest: Forest, points: np.ndarray, near: dict[int, np.ndarray], recall: float = RECALL) -> int:
+    """Leaves that each point must look into so that together they reach this share of their true neighbours."""
+    needed = [np.zeros(0, dtype=np.int64)]
+    for query, neighbours in near.items():
+        order = forest.search(points[query])
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(1, len(order) + 1)
+        needed.append(place[forest.leaves(neighbours)].min(axis=0))
+    reached = np.sort(np.concatenate(needed))
+    return int(reached[math.ceil(recall * len(reached)) - 1]) if len(reached) else 0
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
@@ -94,10 +131,11 @@ def without_surplus_copies(rows: DataFrame, most: int) -> DataFrame:
     return rows
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, leaves: int = LEAVES,
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, leaves: int | None = None,
                        key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query, itself excepted.
 
+    Without a number of ``leaves``, as many are looked into as this table needs.
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id. Vectors that are NULL, zero, or hold NULL or non-finite parts take
     no part on either side. Repeated rows of one id count once.
@@ -105,26 +143,30 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     rows = stored(usable_vectors(vectors, key, vector).dropDuplicates(["id"]))
     total = rows.count()
     part = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < math.ceil(min(1.0, SAMPLE / max(total, 1)) * (1 << 20)))
-    sample = np.array([r.v for r in part.select("v").limit(2 * SAMPLE).collect()])
+    drawn = part.select(F.col("id").cast("long"), "v").limit(2 * SAMPLE).collect()
+    sample = np.array([r.v for r in drawn])
     if not len(sample):
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),
                            F.lit(0.0).alias("score")).limit(0)
     depth = max(0, min(round(math.log2(max(total, 1) / LEAF)), int(math.log2(max(len(sample) / 8, 1)))))
-    shared = rows.sparkSession.sparkContext.broadcast(Forest(sample, depth))
-
-    def matrix(batch: pa.RecordBatch) -> np.ndarray:
-        return batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    forest = Forest(sample, depth)
+    held = stored(without_surplus_copies(rows, k + 1))
+    if leaves is None:
+        tried = np.random.default_rng(SEED).permutation(len(sample))[:TRIALS]
+        near = true_neighbours(held, np.array([drawn[i].id for i in tried]), sample[tried], k)
+        leaves = max(LEAVES, leaves_needed(forest, sample[tried], near))
+    shared = rows.sparkSession.sparkContext.broadcast(forest)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                for leaf in shared.value.leaves(matrix(batch)):
+                for leaf in shared.value.leaves(_matrix(batch)):
                     yield pa.RecordBatch.from_arrays([pa.array(leaf), *batch.columns], names=["leaf", "id", "v"])
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                found = [shared.value.search(q, leaves) for q in matrix(batch)]
+                found = [shared.value.search(q, leaves) for q in _matrix(batch)]
                 at = np.repeat(np.arange(len(batch)), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), *(c.take(pa.array(at)) for c in batch.columns)],
                                                  names=["leaf", "id", "v"])
@@ -146,7 +188,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     schema = "leaf long, id long, v array<double>"
     wide = lambda df: df.select(F.col("id").cast("long"), "v")
-    filed = wide(without_surplus_copies(rows, k + 1)).mapInArrow(file, schema)
+    filed = wide(held).mapInArrow(file, schema)
     asked = wide(rows.join(queries.select(F.col(key).alias("id")).distinct(), "id", "left_semi")).mapInArrow(walk, schema)
     near = asked.groupBy("leaf").cogroup(filed.groupBy("leaf")).applyInArrow(rank, "query_id long, vec_id long, score double")
     near = near.distinct()
