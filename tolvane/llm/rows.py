@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +18,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Rows that may be sent to every executor: at this number, some 10 MB.
 SMALL = 500_000
 
+#: Links that a task holds at once when components are searched, and the fewest tasks that share them.
+LINKS, TASKS = 1_000_000, 8
+
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
@@ -68,29 +74,63 @@ def without_keys(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataF
     return docs.join(small_side(stored(keys.select(key).distinct())), key, "left_anti").select(docs.columns)
 
 
+def hung(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every node of the links, and the smallest node that it is connected with."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b, low = at[: len(a)], at[len(a) :], np.arange(len(nodes))
+    while True:
+        new = low.copy()
+        for side in (low[a], low[b]):
+            np.minimum.at(new, side, np.minimum(low[a], low[b]))
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == low).all():
+            return nodes, nodes[low]
+        low = new
+
+
+def fewer_links(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes: those that one task reads are replaced by one for each of their nodes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        a = b = np.zeros(0, np.int64)
+        for batch in batches:
+            a, b = np.concatenate([a, batch.column(0).to_numpy()]), np.concatenate([b, batch.column(1).to_numpy()])
+            if len(a) > LINKS:
+                a, b = hung(a, b)
+                a, b = a[a != b], b[a != b]
+                if len(a) > LINKS // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                    a = b = np.zeros(0, np.int64)
+        a, b = hung(a, b)
+        yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], names=["a", "b"])
+
+    return links.select("a", "b").mapInArrow(run, "a long, b long")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from every linked node, as ``(node, component)``.
 
-    ``links`` has long columns ``a`` and ``b``. Each pass hangs every node on
-    the smallest neighbour of its neighbours, which shortens all paths, until a
-    pass changes nothing. Only narrow rows are shuffled, minima combine before
-    the shuffle, and each pass is written to the shared checkpoint folder.
+    ``links`` has long columns ``a`` and ``b``. Every task first connects the links
+    that it has. Each pass then hangs every node on the smallest neighbour of its
+    neighbours, which shortens all paths, until a pass changes nothing. Only
+    narrow rows are shuffled, minima combine before the shuffle, and each pass is
+    written to the shared checkpoint folder. The number of tasks follows the
+    number of links, so that a pass over few of them costs little.
     """
-    down = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    mark = None
+    down, mark = stored(fewer_links(links.where("a != b"))), None
     while True:
-        # Large star: neighbours above a node hang on its smallest neighbour.
-        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
-        # Small star: a node and its lower neighbours hang on the smallest of them.
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a")
-        down = stored(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
-                      .unionByName(small.select("a", F.col("m").alias("b"))).where("a != b").distinct())
         now = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == mark:
             break
-        mark = now
+        mark, tasks = now, max(TASKS, now[0] * 4 // LINKS)
+        # Large star: neighbours above a node hang on its smallest neighbour.
+        both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b"))).coalesce(tasks)
+        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).coalesce(tasks)
+        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").coalesce(tasks)
+        # Small star: a node and its lower neighbours hang on the smallest of them.
+        low = large.groupBy("a").agg(F.min("b").alias("m")).coalesce(tasks)
+        small = large.join(low, "a").coalesce(tasks)
+        down = stored(fewer_links(small.select(F.col("b").alias("a"), F.col("m").alias("b"))
+                                  .unionByName(small.select("a", F.col("m").alias("b"))).where("a != b")).distinct().coalesce(tasks))
     roots = down.select(F.col("b").alias("node"), F.col("b").alias("component"))
     return down.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots).distinct()
