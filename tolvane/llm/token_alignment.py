@@ -15,6 +15,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,11 @@ from tolvane.session import job_folder
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 #: Bytes of text and number of documents that close a block.
-BLOCK, BLOCK_ROWS = 8_000_000, 1 << 16
+BLOCK, BLOCK_ROWS = 2_000_000, 1 << 16
 #: Parts of text that a Python worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
+#: Parts of text that the tokenizers get at once.
+AT_ONCE = 20_000
 _BLANK = "\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _BLANK_BUT_SPACE = _BLANK.replace("\x20", "")
 #: Parts begin at a space behind a visible character. No token of either vocabulary reaches over such a place.
@@ -71,6 +74,8 @@ class AlignedParts:
         self._b_bytes = [bytes([int(p[1:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._space = self._b.piece_to_id("▁")
         self._a_size, self._b_size = (np.array([len(t) for t in of]) for of in (self._a_bytes, self._b_bytes))
+        #: Each id as text, with the sign behind a token inside a group and behind the last one of its vocabulary.
+        self._written = [b"%d%c" % (i, sign) for of, signs in ((self._a_bytes, b",|"), (self._b_bytes, b",;")) for i in range(len(of)) for sign in signs]
         self.clear()
 
     def clear(self) -> None:
@@ -81,34 +86,38 @@ class AlignedParts:
         #: All links, part by part, as the id of A in the upper half and that of B in the lower.
         self.pairs = np.zeros(0, np.int64)
 
+    @staticmethod
+    def _joined(ids: list[list[int]], tokens: list[bytes]) -> bytes:
+        return b"".join(map(tokens.__getitem__, chain.from_iterable(ids)))
+
     def add(self, parts: list[str]) -> None:
         a = [e.ids for e in self._a.encode_batch_fast(parts, add_special_tokens=False)]
         b = [ids or [self._space] for ids in self._b.encode([p[1:] for p in parts], num_threads=1)]
-        exact = np.array([b"".join([self._a_bytes[i] for i in x]) == (own := p.encode()) == b"".join([self._b_bytes[i] for i in y])
-                          for p, x, y in zip(parts, a, b)], dtype=bool)
+        exact = np.ones(len(parts), bool)
+        if not self._joined(a, self._a_bytes) == "".join(parts).encode() == self._joined(b, self._b_bytes):
+            exact[:] = [self._joined([x], self._a_bytes) == p.encode() == self._joined([y], self._b_bytes) for p, x, y in zip(parts, a, b)]
         kept = np.flatnonzero(exact).tolist()
-        a_ids, b_ids = (np.array([i for k in kept for i in ids[k]], dtype=np.int64) for ids in (a, b))
+        a, b = [a[k] for k in kept], [b[k] for k in kept]
+        a_counts, b_counts = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (a, b))
+        a_ids, b_ids = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((a, a_counts), (b, b_counts)))
         a_ends, b_ends = np.cumsum(self._a_size[a_ids]), np.cumsum(self._b_size[b_ids])
         shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_last, b_last = np.searchsorted(a_ends, shared), np.searchsorted(b_ends, shared)
-        part_ends = np.cumsum([len(parts[k].encode()) for k in kept])
 
         # Tokens as text, group by group: those of A before those of B, each with the sign that follows it.
-        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
-        a_place = np.arange(len(a_ids)) + np.searchsorted(b_group, a_group)
-        b_place = np.arange(len(b_ids)) + np.searchsorted(a_group, b_group, side="right")
-        signs = np.full(len(a_ids) + len(b_ids), ord(","))
-        signs[a_place[a_last]], signs[b_place[b_last]] = ord("|"), ord(";")
-        ids = np.empty(len(signs), np.int64)
-        ids[a_place], ids[b_place] = a_ids, b_ids
-        text = [b"%d%c" % pair for pair in zip(ids.tolist(), signs.tolist())]
-        bounds = [0, *(np.searchsorted(a_ends, part_ends, side="right") + np.searchsorted(b_ends, part_ends, side="right")).tolist()]
-
-        counts = np.full((len(parts), 3), -1)
-        counts[exact] = np.array([[len(a[k]), len(b[k]), 0] for k in kept]).reshape(-1, 3)
-        counts[exact, 2] = np.diff(np.searchsorted(shared, part_ends, side="right"), prepend=0)
-        groups = [b""] * len(parts)
-        for k, low, high in zip(kept, bounds, bounds[1:]):
+        a_place = np.arange(len(a_ids)) + np.append(0, b_last + 1)[np.searchsorted(shared, a_ends)]
+        b_place = np.arange(len(b_ids)) + (a_last + 1)[np.searchsorted(shared, b_ends)]
+        written = np.empty(len(a_ids) + len(b_ids), np.int64)
+        written[a_place], written[b_place] = 2 * a_ids, 2 * (len(self._a_bytes) + b_ids)
+        written[a_place[a_last]] += 1
+        written[b_place[b_last]] += 1
+        text = list(map(self._written.__getitem__, written.tolist()))
+
+        part_ends = np.cumsum(a_counts) + np.cumsum(b_counts)
+        links = np.diff(np.searchsorted(a_last, np.cumsum(a_counts)), prepend=0)
+        counts, groups = np.full((len(parts), 3), -1), [b""] * len(parts)
+        counts[exact] = np.stack([a_counts, b_counts, links], axis=1)
+        for k, low, high in zip(kept, [0, *part_ends.tolist()], part_ends.tolist()):
             groups[k] = b"".join(text[low:high])
         self.known.update(zip(parts, range(len(self.groups), len(self.groups) + len(parts))))
         self.groups += groups
@@ -179,8 +188,8 @@ def index_block(aligned: AlignedParts, block: int, keys: list, texts: list[bytes
     if len(aligned.known) > REMEMBERED:
         aligned.clear()
     new = [p for p in dict.fromkeys(parts) if p not in aligned.known]
-    if new:
-        aligned.add(new)
+    for i in range(0, len(new), AT_ONCE):
+        aligned.add(new[i : i + AT_ONCE])
     at = np.fromiter(map(aligned.known.__getitem__, parts), np.int64, len(parts))
     ends, places = np.cumsum(sizes), at.tolist()
     row = np.repeat(np.arange(len(texts)), sizes)
