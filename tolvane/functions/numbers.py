@@ -63,8 +63,8 @@ def plain_number(c: Column) -> Column:
 
 
 def compact_number(c: Column) -> Column:
-    """Shortest decimal text, integers without a decimal point: 1 -> '1', 0.05 -> '0.05'."""
-    t = _decimal_digits(c)
+    """Shortest decimal text, integers without a decimal point and zero without a sign: 1 -> '1', 0.05 -> '0.05'."""
+    t = _decimal_digits(F.when(c == 0, F.lit(0.0)).otherwise(c))
     return F.when(c.isNull(), None).otherwise(t)
 
 

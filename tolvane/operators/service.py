@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tolvane.functions.dates import parse_loose_date
 from tolvane.functions.numbers import parse_decimal, parse_positive_integer
 from tolvane.functions.text import is_empty, strip_ws
+from tolvane.operators.cycles import mold_resets, recompute_mold_cycles
 from tolvane.sources.tables import first_arrival
 
 
@@ -36,13 +37,10 @@ def record_rework(mold_requests: DataFrame) -> DataFrame:
 
 
 def new_rework_rows(recorded: DataFrame, high_water: int) -> DataFrame:
-    """Rework-history rows for accepted rework requests, ids above ``high_water`` in ``seq`` order."""
-    from tolvane.operators.ordered import global_rank
-
+    """Rework-history rows for accepted rework requests, numbered above ``high_water`` by arrival."""
     ok = recorded.filter(F.col("status") == F.lit("ok"))
-    ranked = global_rank(ok, [F.col("seq").asc()], name="_n")
-    return ranked.select(
-        (F.lit(high_water) + F.col("_n")).alias("id"), "mold_id", "rework_type", "rework_date", "technician",
+    return ok.select(
+        (F.lit(high_water) + F.col("seq")).alias("id"), "mold_id", "rework_type", "rework_date", "technician",
         "description", F.lit(None).cast("string").alias("before_photo_path"),
         F.lit(None).cast("string").alias("after_photo_path"), F.lit(None).cast("string").alias("parts_replaced"),
         "cost", F.lit(None).cast("timestamp_ntz").alias("completed_date"))
@@ -78,12 +76,9 @@ def schedule_maintenance(mold_requests: DataFrame) -> DataFrame:
 
 
 def new_schedule_rows(scheduled: DataFrame, high_water: int) -> DataFrame:
-    from tolvane.operators.ordered import global_rank
-
     ok = scheduled.filter(F.col("status") == F.lit("ok"))
-    ranked = global_rank(ok, [F.col("seq").asc()], name="_n")
-    return ranked.select(
-        (F.lit(high_water) + F.col("_n")).alias("id"), "mold_id", "maintenance_type", "scheduled_date",
+    return ok.select(
+        (F.lit(high_water) + F.col("seq")).alias("id"), "mold_id", "maintenance_type", "scheduled_date",
         F.lit(None).cast("timestamp_ntz").alias("completed_date"), F.lit(None).cast("string").alias("technician"),
         F.lit(None).cast("string").alias("checklist_items"), F.col("description").alias("notes"),
         F.lit(None).cast("string").alias("technician_notes"), F.lit("scheduled").alias("status"))
@@ -147,13 +142,10 @@ def report_problems(mold_requests: DataFrame) -> DataFrame:
 
 
 def new_problem_rows(reported: DataFrame, high_water: int) -> DataFrame:
-    from tolvane.operators.ordered import global_rank
-
     ok = reported.filter(F.col("status") == F.lit("ok"))
-    ranked = global_rank(ok, [F.col("seq").asc()], name="_n")
-    return ranked.select(
-        (F.lit(high_water) + F.col("_n")).alias("id"), "mold_id", "problem_type", "description", "inspector",
-        "report_date", F.lit(None).cast("string").alias("comments"), F.col("problem_status").alias("status"))
+    return ok.select(
+        (F.lit(high_water) + F.col("seq")).alias("id"), "mold_id", "problem_type", "description", "inspector",
+        "report_date", "comments", F.col("problem_status").alias("status"))
 
 
 def _problem_requests(mold_requests: DataFrame, problems: DataFrame) -> DataFrame:
@@ -258,7 +250,7 @@ def request_status(mold_requests: DataFrame, schedule: DataFrame, problems: Data
             F.col("mold_id").isNull() | is_empty(F.col("kind")) | is_empty(F.col("value")), F.lit("missing_field")
         ).when(parse_loose_date(F.col("value")).isNull(), F.lit("bad_date")))
         .when(a == "complete_maintenance", F.when(F.col("_rid").isNull(), F.lit("not_found")))
-        .when(a == "set_threshold", F.when(parse_positive_integer(F.col("value")).isNull(), F.lit("bad_threshold")))
+        .when(a == "set_threshold", F.when(F.col("mold_id").isNull(), F.lit("missing_field")).when(parse_positive_integer(F.col("value")).isNull(), F.lit("bad_threshold")))
         .when(a == "add_problem", F.when(F.col("mold_id").isNull() | is_empty(F.col("kind")), F.lit("missing_field")))
         .when(a == "set_mold_comment", F.when(F.col("mold_id").isNull(), F.lit("missing_field")))
     )
@@ -266,3 +258,52 @@ def request_status(mold_requests: DataFrame, schedule: DataFrame, problems: Data
     edits = problem_change_status(mold_requests, problems).select("seq", F.col("status").alias("_pst"))
     out = simple.join(edits, "seq", "left")
     return out.select("seq", "action", F.coalesce("_pst", "status").alias("status"))
+
+
+def updated_molds(molds: DataFrame, mold_requests: DataFrame, schedule: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """Molds after the log: cycles, thresholds, comments and last maintenance date.
+
+    ``cycles`` has the counter of every mold (``id, total_cycles``) where credits
+    and resets were counted together; without it, a reset mold's counter is 0.
+    """
+    if cycles is None:
+        cycles = recompute_mold_cycles(molds, molds.select(F.col("id").alias("mold_id"), F.lit(0).alias("seq"), F.lit(0).alias("credit")).limit(0),
+                                       mold_resets(mold_requests, schedule))
+    done = complete_maintenance(mold_requests, schedule).filter(F.col("status") == F.lit("ok")).groupBy(
+        "mold_id").agg(F.max_by("completed_date", F.col("seq")).alias("_maint"))
+    thr = set_thresholds(mold_requests, molds).select(F.col("id").alias("_tid"), F.col(
+        "maintenance_threshold").alias("_thr"))
+    com = comment_requests(mold_requests).groupBy("mold_id").agg(
+        F.max_by(F.struct("comment"), F.col("seq")).alias("_c"))
+    counted = cycles.select(F.col("id").alias("_cid"), F.col("total_cycles").alias("_cycles"))
+    out = (molds.join(counted, molds["id"] == counted["_cid"], "left")
+           .join(done, molds["id"] == done["mold_id"], "left").drop("mold_id")
+           .join(thr, molds["id"] == thr["_tid"], "left")
+           .join(com, molds["id"] == com["mold_id"], "left").drop("mold_id"))
+    cols = []
+    for c in molds.columns:
+        if c == "total_cycles":
+            cols.append(F.col("_cycles").alias(c))
+        elif c == "maintenance_threshold":
+            cols.append(F.col("_thr").alias(c))
+        elif c == "last_maintenance_date":
+            cols.append(F.coalesce(F.col("_maint"), F.col(c)).alias(c))
+        elif c == "comment":
+            cols.append(F.when(F.col("_c").isNotNull(), F.col("_c.comment")).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return out.select(*cols)
+
+
+def service_records(mold_requests: DataFrame, rework: DataFrame, schedule: DataFrame, problems: DataFrame,
+                    highest: dict[str, int]) -> dict[str, DataFrame]:
+    """The rework, maintenance and problem tables after the log, by name. New rows are numbered above ``highest``."""
+    done = complete_rework(mold_requests, rework).select("id", F.col("completed_date").alias("_done"))
+    repaired = rework.join(done, "id").withColumn("completed_date", F.col("_done")).select(rework.columns)
+    serviced = apply_completions(schedule, complete_maintenance(mold_requests, schedule))
+    return {
+        "rework_history": repaired.unionByName(new_rework_rows(record_rework(mold_requests), highest["rework_history"])),
+        "maintenance_schedule": serviced.unionByName(new_schedule_rows(schedule_maintenance(mold_requests), highest["maintenance_schedule"])),
+        "mold_problems": change_problems(mold_requests, problems)["problems"].unionByName(
+            new_problem_rows(report_problems(mold_requests), highest["mold_problems"])),
+    }

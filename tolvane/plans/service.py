@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tolvane.operators import cycles as cyc, service as sv
+from tolvane.operators import service as sv
 from tolvane.session import job_folder
 from tolvane.sources.sinks import input_token, write_snapshot
 from tolvane.sources.tables import tables
@@ -67,34 +67,6 @@ def mold_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return sv.request_status(t.mold_requests, t.maintenance_schedule, t.mold_problems)
 
 
-def updated_molds(molds: DataFrame, mold_requests: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Molds after the log: cycles reset, thresholds, comments and last maintenance date."""
-    resets = cyc.mold_resets(mold_requests, schedule).groupBy("mold_id").agg(F.max("seq").alias("_reset_seq"))
-    done = sv.complete_maintenance(mold_requests, schedule).filter(F.col("status") == F.lit("ok")).groupBy(
-        "mold_id").agg(F.max_by("completed_date", F.col("seq")).alias("_maint"))
-    thr = sv.set_thresholds(mold_requests, molds).select(F.col("id").alias("_tid"), F.col(
-        "maintenance_threshold").alias("_thr"))
-    com = sv.comment_requests(mold_requests).groupBy("mold_id").agg(
-        F.max_by(F.struct("comment"), F.col("seq")).alias("_c"))
-    out = (molds.join(resets, molds["id"] == resets["mold_id"], "left").drop("mold_id")
-           .join(done, molds["id"] == done["mold_id"], "left").drop("mold_id")
-           .join(thr, molds["id"] == thr["_tid"], "left")
-           .join(com, molds["id"] == com["mold_id"], "left").drop("mold_id"))
-    cols = []
-    for c in molds.columns:
-        if c == "total_cycles":
-            cols.append(F.when(F.col("_reset_seq").isNotNull(), F.lit(0).cast("bigint")).otherwise(F.col(c)).alias(c))
-        elif c == "maintenance_threshold":
-            cols.append(F.col("_thr").alias(c))
-        elif c == "last_maintenance_date":
-            cols.append(F.coalesce(F.col("_maint"), F.col(c)).alias(c))
-        elif c == "comment":
-            cols.append(F.when(F.col("_c").isNotNull(), F.col("_c.comment")).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return out.select(*cols)
-
-
 def apply_mold_requests(spark: SparkSession, root: str, out: str | None = None, token: str = "requests") -> DataFrame:
     """Apply the whole request log and write new mold, rework, maintenance and problem tables.
 
@@ -112,24 +84,11 @@ def apply_mold_requests(spark: SparkSession, root: str, out: str | None = None,
     write_snapshot(status.filter(F.col("status") != F.lit("ok")).join(
         sv.requests(req).drop("action"), "seq"), folder, "rejected_requests", token)
 
-    rework_hwm = t.rework_history.agg(F.max("id")).first()[0] or 0
-    rework = sv.complete_rework(req, t.rework_history).select("id", F.col("completed_date").alias("_cd"))
-    rework = t.rework_history.join(rework, "id").withColumn("completed_date", F.col("_cd")).drop("_cd")
-    rework = rework.unionByName(sv.new_rework_rows(sv.record_rework(req), rework_hwm))
-    write_snapshot(rework, folder, "rework_history", token)
-
-    sched_hwm = t.maintenance_schedule.agg(F.max("id")).first()[0] or 0
-    completed = sv.complete_maintenance(req, t.maintenance_schedule)
-    schedule = sv.apply_completions(t.maintenance_schedule, completed).unionByName(
-        sv.new_schedule_rows(sv.schedule_maintenance(req), sched_hwm))
-    write_snapshot(schedule, folder, "maintenance_schedule", token)
-
-    prob_hwm = t.mold_problems.agg(F.max("id")).first()[0] or 0
-    problems = sv.change_problems(req, t.mold_problems)["problems"].unionByName(
-        sv.new_problem_rows(sv.report_problems(req), prob_hwm))
-    write_snapshot(problems, folder, "mold_problems", token)
-
-    write_snapshot(updated_molds(t.molds, req, t.maintenance_schedule), folder, "molds", token)
+    kept = {name: t.get(name) for name in ("rework_history", "maintenance_schedule", "mold_problems")}
+    highest = {name: rows.agg(F.max("id")).first()[0] or 0 for name, rows in kept.items()}
+    for name, rows in sv.service_records(req, *kept.values(), highest).items():
+        write_snapshot(rows, folder, name, token)
+    write_snapshot(sv.updated_molds(t.molds, req, t.maintenance_schedule), folder, "molds", token)
     return status
 
 

@@ -92,6 +92,12 @@ FILE_LISTING = _struct(
     ("product_id", L), ("mold_id", L), ("slot", I),
 )
 
+CATALOG_REQUESTS = _struct(
+    ("seq", L), ("received_at", TS), ("action", S), ("role", S), ("product_id", L), ("dimension_id", L), ("mold_id", L),
+    ("slot", I), ("name", S), ("drawing_number", S), ("drawing_path", S), ("drawing_path_2", S), ("nominal_value", S),
+    ("tolerance_minus", S), ("tolerance_plus", S), ("comments", S),
+)
+
 # Older extracts of readings: the machine column had another name and the
 # submission header columns did not exist yet.
 LEGACY_MEASUREMENTS = _struct(
@@ -112,9 +118,10 @@ SCHEMAS: dict[str, StructType] = {
     "submissions": SUBMISSIONS,
     "mold_requests": MOLD_REQUESTS,
     "file_listing": FILE_LISTING,
+    "catalog_requests": CATALOG_REQUESTS,
 }
 
-# The nine stored tables, as opposed to the three arrival logs.
+# The nine stored tables, as opposed to the arrival logs.
 DOMAIN_TABLES = (
     "products", "dimensions", "measurements", "molds", "rework_history",
     "maintenance_schedule", "mold_problems", "machine_last_product",
