@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tolvane.functions.dates import display_timestamp, month_start
@@ -116,29 +116,51 @@ def format_report(rows: DataFrame) -> DataFrame:
         tolerance_text().alias("tolerance"), in_tolerance().alias("in_tolerance"))
 
 
+def export_columns() -> list:
+    """Report rows as the export shows them: the reading rounded to 3 places, tolerance and date as text, no verdict."""
+    return ["product_name", "dimension_name", "nominal_value", tolerance_text().alias("tolerance"),
+            F.round("measured_value", 3).alias("measured_value"),
+            display_timestamp(F.col("measurement_date"), F.col("date_only")).alias("measurement_date"),
+            "inspector", "machine_number", "count", "shift"]
+
+
 def export_rows(measurements: DataFrame, dimensions: DataFrame, products: DataFrame, start, end,
                 product_id: int | None = None) -> DataFrame:
-    """The export dataset: report rows, reading rounded to 3 places, display dates, no verdict."""
+    """The export dataset with each row's id and place in the report."""
     rows = report_rows(measurements, dimensions, products, start, end, product_id)
-    ranked = global_rank(rows, report_order())
-    return ranked.select(
-        "id", "rank", "product_name", "dimension_name", "nominal_value", tolerance_text().alias("tolerance"),
-        F.round("measured_value", 3).alias("measured_value"),
-        display_timestamp(F.col("measurement_date"), F.col("date_only")).alias("measurement_date"),
-        "inspector", "machine_number", "count", "shift")
+    return global_rank(rows, report_order()).select("id", "rank", *export_columns())
 
 
+#: The fields of an export file in their order, with their labels.
 EXPORT_LABELS = {
-    "product_name": "Product", "dimension_name": "Dimension", "nominal_value": "Nominal",
-    "tolerance": "Tolerance", "measured_value": "Measured", "measurement_date": "Date",
+    "product_name": "Product", "dimension_name": "Dimension", "measured_value": "Measured Value",
+    "nominal_value": "Nominal", "tolerance": "Tolerance (+/-)", "measurement_date": "Measurement Date",
     "inspector": "Inspector", "machine_number": "Machine", "count": "Count", "shift": "Shift",
 }
+#: Quotes inside a field are doubled and white space stays, so that every text survives. NULL and '' are empty fields.
+_FILE_FORM = {"escape": '"', "emptyValue": "", "nullValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
+def write_export(rows: DataFrame, folder: str) -> None:
+    """Write report rows as CSV files with a header of labels, in report order within and across files."""
+    shown = rows.orderBy(*report_order()).select(*export_columns())
+    labelled = shown.select(*(F.col(c).alias(label) for c, label in EXPORT_LABELS.items()))
+    labelled.write.mode("errorifexists").options(header=True, **_FILE_FORM).csv(folder)
 
-def write_export(export: DataFrame, folder: str) -> None:
-    """Write the export as header-labelled CSV files, in report order within and across files."""
-    labelled = export.orderBy("rank").select(*[F.col(c).alias(EXPORT_LABELS.get(c, c)) for c in export.columns])
-    labelled.write.mode("errorifexists").option("header", True).csv(folder)
+
+def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of written export files as their reader gets them, each with the ``labels`` that its own file has.
+
+    A file's first record is its header, whatever the data says. Fields can hold
+    line breaks, so each file is read by one task.
+    """
+    fields = ", ".join(f"{c} string" for c in EXPORT_LABELS)
+    records = spark.read.schema(fields).options(header=False, multiLine=True, **_FILE_FORM).csv(folder).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_place"))
+    headers = records.groupBy("_file").agg(F.min("_place").alias("_first"), F.min_by(F.array(*EXPORT_LABELS), "_place").alias("labels"))
+    kinds = {"measured_value": "double", "nominal_value": "double", "count": "bigint"}
+    return records.join(headers, "_file").where("_place > _first").select(
+        "labels", *(F.col(c).cast(kinds.get(c, "string")).alias(c) for c in EXPORT_LABELS))
 
 
 def recent_measurements(measurements: DataFrame, dimensions: DataFrame, products: DataFrame,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import importlib
 
-JOB_MODULES = ("reports", "catalog", "molds", "files", "service", "intake")
+JOB_MODULES = ("reports", "catalog", "molds", "files", "service", "intake", "quality")
 
 
 def reference_sql() -> dict[str, str]:

@@ -41,20 +41,32 @@ def format_report(spark: SparkSession, root: str, start=REPORT_START, end=REPORT
     return ins.format_report(ins.report_rows(t.measurements, t.dimensions, t.products, start, end, product_id))
 
 
+def written_export(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END, product_id: int | None = None,
+                   out: str | None = None) -> str:
+    """Folder of the export's CSV files. Changed tables or another period get a folder of their own, the same ones are found again."""
+    folder = job_folder(spark, "export_measurements", out) + "/" + input_token(root, str(start), str(end), str(product_id))
+    target, n = folder, 0
+    while path_exists(spark, target):
+        if is_complete(spark, target):
+            return target
+        n += 1
+        target = f"{folder}-r{n}"
+    t = tables(spark, root)
+    ins.write_export(ins.report_rows(t.measurements, t.dimensions, t.products, start, end, product_id), target)
+    return target
+
+
 def export_measurements(spark: SparkSession, root: str, start=REPORT_START, end=REPORT_END,
                         product_id: int | None = None, out: str | None = None) -> DataFrame:
-    """The export dataset, also written once per input and period as header-labelled CSV."""
+    """The export dataset, also written as CSV files with a header of labels."""
     t = tables(spark, root)
-    export = ins.export_rows(t.measurements, t.dimensions, t.products, start, end, product_id)
-    folder = job_folder(spark, "export_measurements", out) + "/" + input_token(root, str(start), str(end),
-                                                                               str(product_id))
-    if not is_complete(spark, folder):
-        target, n = folder, 0
-        while path_exists(spark, target):
-            n += 1
-            target = f"{folder}-r{n}"
-        ins.write_export(export, target)
-    return export
+    written_export(spark, root, start, end, product_id, out)
+    return ins.export_rows(t.measurements, t.dimensions, t.products, start, end, product_id)
+
+
+def readings_export_files(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The export as a recipient reads it: rows, labels and display text taken from the written files alone."""
+    return ins.read_export(spark, written_export(spark, root, out=out))
 
 
 def recent_measurements(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
