@@ -150,3 +150,27 @@ def test_disguised_words_are_restored(spark):
     reader = toxicity.Reader(toxicity.letter_model(plain))
     assert [reader.restore(w) for w in ("1d10t", "$tup1d", "m.o.r.o.n", "idiooot", "home!!")] == [
         "idiot", "stupid", "moron", "idiot", "home"]
+
+
+def test_whole_words_are_read_for_toxicity(spark):
+    """The insult stands behind many signs, between signs, and in a run without blanks."""
+    plain = spark.createDataFrame([(i, "the idiot and the stupid moron went home") for i in range(50)], "doc_id long, text string")
+    reader = toxicity.Reader(toxicity.letter_model(plain), {"=idiot": 5.0})
+    hidden = ["!" * 64 + "idiot", "$" * 5000 + "1d10t", "i" * 3000 + "diot", "hello.idiot", "you/idiot/home", "thestupidmoronandtheidiotwenthome", "idiot"]
+    assert [reader.evidence(w) for w in hidden] == [5.0] * len(hidden)
+    assert reader.evidence("home") == reader.evidence("!" * 5000) == 0
+
+
+def test_items_do_not_change_how_others_are_judged(spark):
+    random.seed(12)
+    word = lambda: "".join(random.choices("abcdefghijklmnop", k=6))
+    item = (1, "What colour does the " + " ".join(word() for _ in range(12)) + " have at night? It is " + " ".join(word() for _ in range(5)) + ".")
+    scattered = item[1].split()
+    random.shuffle(scattered)
+    docs = spark.createDataFrame([(1, "before " * 300 + item[1] + " after" * 300), (2, " ".join(w + " " + " ".join(word() for _ in range(60)) for w in scattered)),
+                                  (3, " ".join(word() for _ in range(3000)))], "doc_id long, text string")
+    long = (2, " ".join(word() for _ in range(3000)) + ". " + word())
+    others = [(i, " ".join(word() for _ in range(20)) + "? " + word()) for i in range(3, 1004)]
+    for benchmark in ([item], [item, long], [item, long, *others]):
+        found = decontamination.find_leaks(docs, spark.createDataFrame(benchmark, "item_id long, text string")).collect()
+        assert [(r.doc_id, r.item_id, round(r.score, 6)) for r in found] == [(1, 1, 1.0)], len(benchmark)

@@ -39,6 +39,10 @@ READ, SKIP, SKIP_DIGIT = 0.5, 1.0, 6.0
 #: Cost of skipping a letter that repeats the one before, in a run of two and in a longer one.
 DOUBLE, REPEAT = 2.5, 0.2
 REMEMBERED = 400_000
+#: Letters that no single word has.
+LONG_WORD = 24
+#: Signs that stand for no letter.
+_SIGNS = re.compile(r"[^\w@$!|+€]+|_+")
 _REPEATED = re.compile(r"(\w)\1\1")
 _SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
 
@@ -62,28 +66,35 @@ class Reader:
         core = word.strip(EDGE)
         if core.isalpha() and not _REPEATED.search(core) and (word[0] not in DISGUISES or len(core) < 3):
             return core
-        classes, paths = letter_classes(), {(0, 0): (0.0, "")}
-        for i, c in enumerate(word[:64]):
-            steps: dict[tuple[int, int], tuple[float, str]] = {}
+        # A path is its last letter and the path before it, so long words cost no more for each letter than short ones.
+        classes, paths = letter_classes(), {(0, 0): (0.0, ())}
+        tripled = {c for c in set(word) if c * 3 in word}
+        for i, c in enumerate(word):
+            steps: dict[tuple[int, int], tuple[float, tuple]] = {}
             again = i > 0 and word[i - 1] == c
-            price = REPEAT if again and c * 3 in word else DOUBLE
+            price = REPEAT if again and c in tripled else DOUBLE
             readings = [(c, 0.0)] if c.isalpha() else [(r, READ) for r in DISGUISES.get(c, "")]
             skip = (price if again else None) if c.isalpha() else SKIP_DIGIT if c.isdigit() else SKIP
-            for (a, b), (cost, text) in paths.items():
-                moves = [((b, k := int(classes[ord(r)])), cost + own + self.letters[a, b, k], text + r) for r, own in readings]
+            for (a, b), (cost, path) in paths.items():
+                moves = [((b, k := int(classes[ord(r)])), cost + own + self.letters[a, b, k], (r, path)) for r, own in readings]
                 if skip is not None:
-                    moves.append(((a, b), cost + skip, text))
+                    moves.append(((a, b), cost + skip, path))
                 for state, total, grown in moves:
                     if state not in steps or total < steps[state][0]:
                         steps[state] = total, grown
             paths = steps or paths
-        ends = [(cost + self.letters[a, b, 0], text) for (a, b), (cost, text) in paths.items()]
-        return min(ends)[1]
+        _, path = min(((cost + self.letters[a, b, 0], path) for (a, b), (cost, path) in paths.items()), key=lambda end: end[0])
+        letters = []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def features(self, word: str) -> list[str]:
-        """A restored word, and its beginnings, which inflected forms share."""
-        plain = self.restore(word)
-        return [f"={plain}", *(plain[:n] for n in (4, 5, 6) if len(plain) >= n)] if len(plain) > 2 else []
+        """A restored word, and its beginnings, which inflected forms share; the same of its parts between signs."""
+        parts = [p for p in _SIGNS.split(word) if len(p) > 2]
+        plain = [self.restore(p) for p in ([word, *parts] if parts != [word] else parts)]
+        return [f for p in plain if len(p) > 2 for f in (f"={p}", *(p[:n] for n in (4, 5, 6) if len(p) >= n))]
 
     def words(self, text: str) -> set[str]:
         """Distinct lower-case words; a word set apart letter by letter is joined again."""
@@ -97,7 +108,10 @@ class Reader:
     def evidence(self, word: str) -> float:
         known = self.read.get(word)
         if known is None:
-            known = max((self.weights.get(f, 0.0) for f in self.features(word)), default=0.0)
+            features = self.features(word)
+            # A run too long for a word may be several, written without blanks.
+            features += [f"={f[i:j]}" for f in features if len(f) > LONG_WORD for i in range(1, len(f)) for j in range(i + 4, min(i + 13, len(f) + 1))]
+            known = max((self.weights.get(f, 0.0) for f in features), default=0.0)
             if len(self.read) >= REMEMBERED:
                 self.read.clear()
             if len(word) <= 64:
