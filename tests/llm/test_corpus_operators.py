@@ -174,3 +174,28 @@ def test_items_do_not_change_how_others_are_judged(spark):
     for benchmark in ([item], [item, long], [item, long, *others]):
         found = decontamination.find_leaks(docs, spark.createDataFrame(benchmark, "item_id long, text string")).collect()
         assert [(r.doc_id, r.item_id, round(r.score, 6)) for r in found] == [(1, 1, 1.0)], len(benchmark)
+
+
+def test_rates_are_tilted_by_size_as_a_plain_solver_finds(spark):
+    rng = np.random.default_rng(3)
+    sizes = {"a": rng.integers(1, 400, 900), "b": rng.integers(0, 3000, 500), "c": np.full(40, 7), None: rng.integers(1, 30, 300)}
+    rows = [(i, " ".join(["w"] * int(n)), s) for i, (s, n) in enumerate((s, n) for s, of in sizes.items() for n in of)]
+    got = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)).toPandas()
+    got["source"] = [rows[i][2] or "-" for i in got.doc_id]
+    assert len(got) == len(rows) and (got.taken == got.copies * got["size"]).all() and got.copies.max() <= 3
+    for source, own in got.groupby("source"):
+        target, size = own.target.iloc[0], own["size"].to_numpy(float)
+        taken = lambda m: (size * np.minimum(3, np.exp(np.minimum(m * size, 50)))).sum()
+        low, high = -50.0, 50.0
+        for _ in range(200):
+            middle = (low + high) / 2
+            low, high = (middle, high) if taken(middle) < target else (low, middle)
+        want = np.where(size > 0, np.minimum(3, np.exp(np.minimum(high * size, 50))), 1)
+        assert np.allclose(own.rate, want, rtol=1e-5), source
+        assert abs(own.taken.sum() - target) <= max(size[size > 0].min(), 0.001 * target)
+
+
+def test_columns_with_dots_stay(spark):
+    docs = spark.createDataFrame([(i, "one two three", "s", i) for i in range(9)], "doc_id long, text string, source string, `a.b` long")
+    assert mixing.mixed_documents(docs).columns == docs.columns
+    assert similar_texts.one_of_each_group(docs).collect() == [(0, "one two three", "s", 0)]

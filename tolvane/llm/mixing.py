@@ -1,10 +1,9 @@
 """Mixing sources to target weights by entropy balancing.
 
-The mix is the set of document rates closest to "take everything once", in
-relative entropy over words, that meets each source's word target. Its dual is
-convex with one multiplier per source, and a document's rate is the
-exponential of its source's multiplier. Rates are then rounded into whole
-copies. Everything is stated in DataFrame functions.
+The mix is the set of document rates closest to "take every document once", in
+relative entropy, that meets each source's word target. Its dual is convex with
+one multiplier per source, and a document's rate is the exponential of that
+multiplier times its size. Rates are then rounded into whole copies. Everything is stated in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -14,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tolvane.llm.rows import documents, folded, match_nulls, number_rows, small_side, stored, word_count
+from tolvane.llm.rows import documents, folded, match_nulls, number_rows, small_side, stored, with_equal, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 #: No document is taken more often than this.
 MOST_COPIES = 3
-NEWTON_STEPS = 60
-#: Cells in which the documents of one source and size class are numbered side by side.
+#: Newton steps at most, and the relative distance to a target that ends them.
+NEWTON_STEPS, NEAR = 60, 1e-9
+#: Cells in which the documents of one source and size are numbered side by side.
 CELLS = 256
 #: Single copies added or dropped per source to close what rounding left open.
 CORRECTIONS = 4
@@ -53,39 +53,76 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: f
         "_limit", F.coalesce(first_open * F.col("_weight"), F.col("_limit"))).alias("target"))
 
 
-def balanced_rate(size: Column, target: Column) -> Column:
-    """Rate that solves the dual for one source: Newton steps on its multiplier.
+def document_rate(most: float) -> Column:
+    """How often a document of ``size`` words is to be taken, by its source's ``multiplier`` (NULL at the source's limit)."""
+    tilted = F.exp(F.col("multiplier") * F.col("size") / F.col("scale"))
+    return F.when(F.col("size") == 0, F.lit(1.0)).otherwise(F.least(F.lit(float(most)), F.coalesce(tilted, F.lit(float(most)))))
 
-    The dual's gradient is ``size * exp(m) - target`` and its curvature
-    ``size * exp(m)``; both are sums over all documents of the source, which the
-    source's word total carries exactly because its documents share ``m``. A
-    source without words or without target gets rate 0.
+
+def solve_multipliers(counts: DataFrame, goals: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """``(source, multiplier)`` for which the rates of each source's documents give its target.
+
+    ``counts`` has the number ``n`` of documents of each source and size, so that
+    a step costs no more for many documents of one size. Every Newton step sums
+    up the words that the present rates take (the dual's gradient) and how fast
+    they grow with the multiplier (its curvature) over all sources at once. Known
+    bounds close in on the solution: a step beyond them is replaced by their middle.
     """
-    step = lambda m, _: m - F.greatest(F.lit(-2.0), F.least(F.lit(2.0), F.lit(1.0) - target / size * F.exp(-m)))
-    solved = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), F.lit(0.0), step)
-    return F.when((size > 0) & (target > 0), F.exp(solved)).otherwise(F.lit(0.0))
+    number = lambda value: F.lit(value).cast("double")
+    state = stored(goals.where((F.col("target") > 0) & (F.col("target") < F.col("source_size") * most * (1 - NEAR))).select(
+        "source", "target", "scale", number(0.0).alias("multiplier"), number(None).alias("low"), number(None).alias("high")))
+    for _ in range(NEWTON_STEPS):
+        held = with_equal(counts, state, ["source"])
+        words = F.col("n") * F.col("size") * document_rate(most)
+        sums = held.groupBy(*state.columns).agg(
+            F.sum(words).alias("words"), F.sum(F.when(document_rate(most) < most, words * F.col("size") / F.col("scale"))).alias("growth"))
+        m, off = F.col("multiplier"), F.log(F.col("words") / F.col("target"))
+        sums = sums.withColumn("off", off).withColumn("low", F.when(off <= 0, m).otherwise(F.col("low"))).withColumn(
+            "high", F.when(off > 0, m).otherwise(F.col("high")))
+        low, high = F.coalesce("low", 2 * F.col("high") - 1), F.coalesce("high", 2 * F.col("low") + 1)
+        newton = m - F.col("off") * F.col("words") / F.col("growth")
+        inside = (newton > F.coalesce("low", number(float("-inf")))) & (newton < F.coalesce("high", number(float("inf"))))
+        after = F.when(F.abs("off") < NEAR, m).when(inside, newton).otherwise((low + high) / 2)
+        state = stored(sums.select("source", "target", "scale", after.alias("multiplier"), "low", "high", "off"))
+        worst = state.agg(F.max(F.abs("off"))).first()[0]
+        state = state.drop("off")
+        if worst is None or worst < NEAR:
+            break
+    return state.select("source", "multiplier")
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, key: str = "doc_id",
                   source: str = "source", text: str = "text") -> DataFrame:
-    """One row per document with its size, its source's size and target, the copies taken and their words.
+    """One row per document with its size, its source's size and target, the rate, the copies taken and their words.
 
-    A NULL or empty text has size 0. Rounding is systematic: with a source's
-    documents in order of size class, the copies of any leading run differ from
+    A NULL or empty text has size 0 and is taken once. Rounding is systematic: with a
+    source's documents in order of size, the copies of any leading run differ from
     the sum of its rates by less than one. A few single copies, of the documents whose size
     fits best, close the rest. Repeated rows count each; reruns agree.
     """
     rows = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    goals = stored(source_targets(sizes, weights, most).withColumn("rate", balanced_rate(F.col("source_size"), F.col("target"))))
-    classed = rows.withColumn("_class", -F.floor(F.log2(F.col("size") + 1.0) * 4)).withColumn("_cell", folded(F.col("key"), CELLS))
-    ranked = number_rows(classed, ["source"], ["_class", "_cell"], [F.col("size").desc(), F.col("key")], "place")
-    plan = ranked.join(goals, match_nulls(ranked, goals, ["source"])).drop(goals["source"])
-    upto = lambda n: F.floor(F.col("rate") * n + 0.5)
-    plan = stored(plan.select("key", "source", "size", "source_size", "target", "place", F.least(
-        upto(F.col("place") + 1) - upto(F.col("place")), F.lit(most)).cast("long").alias("copies")))
+    counts = stored(rows.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
+    words = F.col("n") * F.col("size")
+    sizes = counts.groupBy("source").agg(F.sum(words).alias("source_size"), F.sum(words.cast("double") * F.col("size")).alias("_squares"))
+    goals = source_targets(sizes.select("source", "source_size"), weights, most)
+    scale = F.greatest(F.lit(1.0), F.col("_squares") / F.greatest(F.lit(1), F.col("source_size")))
+    goals = stored(with_equal(goals, sizes.select("source", scale.alias("scale")), ["source"]))
+    solved = solve_multipliers(counts, goals, most)
+    goals = with_equal(goals, solved, ["source"], "left")
+
+    # What the larger documents of a source take up before the first one of each size.
+    rated = with_equal(counts, goals, ["source"]).withColumn("rate", document_rate(most))
+    larger = Window.partitionBy("source").orderBy(F.col("size").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rated = stored(rated.select(
+        "source", "size", "source_size", "target", "rate", F.coalesce(F.sum("n").over(larger), F.lit(0)).alias("_docs"),
+        F.coalesce(F.sum(F.col("n") * F.col("rate")).over(larger), F.lit(0.0)).alias("_taken")))
+    ranked = number_rows(rows.withColumn("_cell", folded(F.col("key"), CELLS)), ["source", "size"], ["_cell"], ["key"], "_own")
+    plan = with_equal(ranked, rated, ["source", "size"])
+    upto = lambda n: F.floor(F.col("_taken") + F.col("rate") * n + 0.5)
+    plan = stored(plan.select("key", "source", "size", "source_size", "target", "rate", (F.col("_docs") + F.col("_own")).alias("place"), F.least(
+        upto(F.col("_own") + 1) - upto(F.col("_own")), F.lit(most)).cast("long").alias("copies")))
     return _close_gaps(plan, most).select(
-        F.col("key").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+        F.col("key").alias(key), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies", "rate")
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: int = MOST_COPIES, key: str = "doc_id",
@@ -96,7 +133,7 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     """
     plan = stored(mix_documents(docs, weights, most, key, source, text).groupBy(key).agg(F.max("copies").cast("int").alias("_copies")))
     joined = docs.join(small_side(plan), key, "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return joined.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def _close_gaps(plan: DataFrame, most: int) -> DataFrame:

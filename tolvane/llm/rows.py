@@ -69,9 +69,18 @@ def small_side(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= SMALL else rows
 
 
+def with_equal(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys in which NULL equals NULL, with one column for each key.
+
+    ``right`` may come from ``left``'s own rows. It is counted before the join, so pass few or stored rows.
+    """
+    other = small_side(right.select(*(F.col(c).alias(f"_{c}_") if c in keys else F.col(c) for c in right.columns)))
+    return left.join(other, reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}_")) for k in keys)), how).drop(*(f"_{k}_" for k in keys))
+
+
 def without_keys(docs: DataFrame, keys: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents whose key is not among ``keys``. A NULL key is never among them."""
-    return docs.join(small_side(stored(keys.select(key).distinct())), key, "left_anti").select(docs.columns)
+    return docs.join(small_side(stored(keys.select(key).distinct())), key, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def hung(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
