@@ -205,26 +205,45 @@ def maintenance_backlog(schedule: DataFrame, molds: DataFrame, as_of) -> DataFra
 
 
 def history_forms(measurements: DataFrame) -> DataFrame:
-    """Stored forms: readings sharing a submission id, ordered by their smallest reading id."""
+    """Stored forms: readings sharing a submission id, ordered by their smallest reading id, with that reading's header."""
     rows = measurements.filter(F.col("submission_id").isNotNull() & F.col("machine_number").isNotNull()
                                & F.col("count").isNotNull())
     return rows.groupBy("submission_id").agg(
         F.min("id").alias("form_order"),
-        F.min_by(F.struct("machine_number", "product_id", "count"), F.col("id")).alias("f"),
-    ).select("form_order", F.col("f.machine_number").alias("machine_number"),
-             F.col("f.product_id").alias("product_id"), F.col("f.count").alias("count"))
+        F.min_by(F.struct("machine_number", "product_id", "count", "measurement_date"), F.col("id")).alias("f"),
+    ).select("form_order", "f.*")
 
 
-def rebuild_cycles_from_history(measurements: DataFrame, molds: DataFrame, bucket_width: int | None = None) -> DataFrame:
-    """Cycles each mold accrued from the stored history, replaying changeovers per machine."""
+def history_credits(measurements: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """``(product_id, credit, credited_at)`` of every changeover in the stored history, dated by the form that triggers it."""
     from tolvane.operators.ordered import order_bucket_width
 
     forms = history_forms(measurements)
     width = bucket_width or order_bucket_width(forms, "form_order")
     prev = previous_in_order(forms, ["machine_number"], "form_order", ["product_id", "count"], width)
     credits = prev.filter(F.col("prev_product_id").isNotNull() & (F.col("product_id") != F.col("prev_product_id")))
-    credits = credits.select(F.col("prev_product_id").alias("_cp"), F.col("prev_count").alias("_c"))
-    per_product = credits.groupBy("_cp").agg(F.sum("_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return credits.select(F.col("prev_product_id").alias("product_id"), F.col("prev_count").alias("credit"),
+                          F.col("measurement_date").alias("credited_at"))
+
+
+def maintenance_forecast(molds: DataFrame, measurements: DataFrame, as_of: str, days: int = 90) -> DataFrame:
+    """Days until each mold reaches its threshold if it goes on as in the ``days`` calendar days before ``as_of``.
+
+    0 for a mold that has reached it, NULL for one that gains no cycles.
+    """
+    day, end = F.to_date("credited_at"), F.lit(as_of).cast("date")
+    recent = history_credits(measurements).where((day >= F.date_sub(end, days)) & (day < end)).groupBy(
+        F.col("product_id").alias("_product")).agg(F.sum("credit").alias("_sum"))
+    out = molds.join(recent, F.col("product_id") == F.col("_product"), "left").select(
+        "id", remaining().alias("cycles_remaining"), F.coalesce("_sum", F.lit(0)).alias("recent_cycles"))
+    return out.withColumn("days_left", F.expr(
+        f"CASE WHEN cycles_remaining <= 0 THEN 0 WHEN recent_cycles > 0 THEN ({days} * cycles_remaining + recent_cycles - 1) div recent_cycles END"))
+
+
+def rebuild_cycles_from_history(measurements: DataFrame, molds: DataFrame, bucket_width: int | None = None) -> DataFrame:
+    """Cycles each mold accrued from the stored history, replaying changeovers per machine."""
+    per_product = history_credits(measurements, bucket_width).groupBy(F.col("product_id").alias("_cp")).agg(
+        F.sum("credit").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     out = molds.select("id", "product_id").join(per_product, F.col("product_id") == F.col("_cp"), "left")
     return out.select("id", F.coalesce("_sum", F.lit(0)).cast("bigint").alias("history_cycles"),
                       F.coalesce("_n", F.lit(0)).cast("bigint").alias("changeovers"))

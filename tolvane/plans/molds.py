@@ -111,6 +111,11 @@ def rebuild_cycles_from_history(spark: SparkSession, root: str) -> DataFrame:
     return mo.rebuild_cycles_from_history(t.measurements, t.molds)
 
 
+def maintenance_forecast(spark: SparkSession, root: str, as_of: str = "2025-01-01") -> DataFrame:
+    t = tables(spark, root)
+    return mo.maintenance_forecast(t.molds, t.measurements, as_of)
+
+
 def _credits_and_resets(spark: SparkSession, root: str):
     from tolvane.plans.intake import intake_steps
 
@@ -282,3 +287,20 @@ c AS (SELECT prev_product, sum(prev_count) AS s, count(*) AS n FROM l
 SELECT o.id, CAST(coalesce(c.s, 0) AS BIGINT) AS history_cycles, CAST(coalesce(c.n, 0) AS BIGINT) AS changeovers
 FROM molds o LEFT JOIN c ON c.prev_product = o.product_id
 """
+
+MAINTENANCE_FORECAST_SQL = """
+WITH f AS (
+  SELECT min(id) AS place, arg_min(struct_pack(m := machine_number, p := product_id, c := count, t := measurement_date), id) AS h
+  FROM measurements WHERE submission_id IS NOT NULL AND machine_number IS NOT NULL AND count IS NOT NULL GROUP BY submission_id),
+c AS (
+  SELECT h.p AS product_id, CAST(h.t AS DATE) AS day, lag(h.p) OVER (PARTITION BY h.m ORDER BY place) AS before,
+         lag(h.c) OVER (PARTITION BY h.m ORDER BY place) AS credit
+  FROM f),
+r AS (SELECT before, sum(credit) AS n FROM c
+      WHERE before <> product_id AND day BETWEEN DATE '2024-10-03' AND DATE '2024-12-31' GROUP BY before),
+m AS (SELECT id, maintenance_threshold - total_cycles AS rest, CAST(coalesce(n, 0) AS BIGINT) AS n
+      FROM molds LEFT JOIN r ON r.before = product_id)
+SELECT id, rest AS cycles_remaining, n AS recent_cycles,
+       CASE WHEN rest <= 0 THEN 0 WHEN n > 0 THEN (90 * rest) // n + CASE WHEN (90 * rest) % n > 0 THEN 1 ELSE 0 END END AS days_left
+FROM m
+"""
