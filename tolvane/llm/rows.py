@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SMALL = 500_000
 
 #: Links that a task holds at once when components are searched, and the fewest tasks that share them.
-LINKS, TASKS = 1_000_000, 8
+LINKS, TASKS = 300_000, 8
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +126,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     written to the shared checkpoint folder. The number of tasks follows the
     number of links, so that a pass over few of them costs little.
     """
-    down, mark = stored(fewer_links(links.where("a != b"))), None
+    # Stored first: links that come from Python would otherwise keep two Python workers busy in every task.
+    down, mark = stored(fewer_links(stored(links.select("a", "b").where("a != b")))), None
     while True:
         now = down.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == mark:

@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ EDGE = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "…«
 READ, SKIP, SKIP_DIGIT = 0.5, 1.0, 6.0
 #: Cost of skipping a letter that repeats the one before, in a run of two and in a longer one.
 DOUBLE, REPEAT = 2.5, 0.2
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: Letters that no single word has.
 LONG_WORD = 24
 #: Signs that stand for no letter.
@@ -110,8 +111,8 @@ class Reader:
         if known is None:
             features = self.features(word)
             # A run too long for a word may be several, written without blanks.
-            features += [f"={f[i:j]}" for f in features if len(f) > LONG_WORD for i in range(1, len(f)) for j in range(i + 4, min(i + 13, len(f) + 1))]
-            known = max((self.weights.get(f, 0.0) for f in features), default=0.0)
+            inside = (f"={f[i:j]}" for f in features if len(f) > LONG_WORD for i in range(1, len(f)) for j in range(i + 4, min(i + 13, len(f) + 1)))
+            known = max((self.weights.get(f, 0.0) for f in chain(features, inside)), default=0.0)
             if len(self.read) >= REMEMBERED:
                 self.read.clear()
             if len(word) <= 64:
