@@ -50,7 +50,7 @@ def test_plain_and_compact_numbers(spark):
     assert one(spark, numbers.plain_number, vals, "double") == ["0.0005", "0.1", "1.0", "0.05", "-0.1", "12.5", "0.0",
                                                                  "-0.0"]
     assert one(spark, numbers.compact_number, vals, "double") == ["0.0005", "0.1", "1", "0.05", "-0.1", "12.5", "0",
-                                                                   "-0"]
+                                                                   "0"]
 
 
 def test_thousands(spark):
