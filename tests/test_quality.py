@@ -88,3 +88,30 @@ def test_export_keeps_quotes_breaks_and_outer_space(spark, tmp_path):
     got = ins.read_export(spark, f"{tmp_path}/export").collect()
     assert sorted((r.product_name or "") for r in got) == sorted(t or "" for t in texts)
     assert {(r.dimension_name, r.machine_number, r.measured_value) for r in got} == {("\n a ", "M ", 0.001)}
+
+
+def test_reject_drivers_equal_a_plain_solver(spark):
+    """One machine and one inspector raise rejects; some texts are empty or missing."""
+    import numpy as np
+
+    random.seed(8)
+    spec = spark.createDataFrame([(i, 1, "a", 1.0, 0.1, 0.1) for i in range(1, 6)], DIMENSIONS)
+    rows = []
+    for i in range(3000):
+        d, machine, shift, who = random.randint(1, 5), random.choice(["M", "m", "", None]), random.choice(["1", "2", ""]), random.choice("abc")
+        bad = random.random() < 0.05 + 0.1 * (machine == "M") + 0.2 * (who == "b") + 0.03 * d
+        rows.append((i, 1, d, 9.0 if bad else 1.0, dt.datetime(2024, 1, 1), machine, 1, who, shift, "f", False))
+    levels = sorted({(k, r[c]) for r in rows for k, c in enumerate((5, 8, 7, 2))}, key=str)
+    x = np.array([[1.0] + [r[(5, 8, 7, 2)[k]] == v for k, v in levels] for r in rows], dtype=float)
+    y, w, penalty = np.array([r[3] > 2 for r in rows], dtype=float), np.zeros(len(levels) + 1), np.diag([0.0] + [1.0] * len(levels))
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + penalty, x.T @ (p - y) + penalty @ w)
+    want = {(("machine_number", "shift", "inspector")[k], v): math.exp(e) for (k, v), e in zip(levels, w[1:]) if k < 3}
+    table = spark.createDataFrame(rows, MEASUREMENTS)
+    got = {(r.factor, r.level): r for r in ql.reject_drivers(table, spec).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[k].odds_ratio, want[k], rel_tol=1e-3) for k in want)
+    assert got["machine_number", None].readings == sum(r[5] is None for r in rows)
+    assert got["inspector", "b"].out_count == sum(r[7] == "b" and r[3] > 2 for r in rows)
+    alike = ql.reject_drivers(table.where("measured_value = 1"), spec).collect()
+    assert {r.odds_ratio for r in alike} == {1.0} and ql.reject_drivers(table.limit(0), spec).collect() == []

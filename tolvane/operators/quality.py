@@ -7,14 +7,20 @@ forms of a day after that.
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tolvane.functions.tolerance import in_tolerance, lower_limit, upper_limit
 from tolvane.operators.inspection import judged
+from tolvane.operators.molds import history_credits
 
 #: Days before and after a repair whose readings are compared.
 EFFECT_DAYS = 30
+#: Cycles in one step of wear.
+WEAR_STEP = 5000
 
 
 def judged_forms(measurements: DataFrame, dimensions: DataFrame) -> DataFrame:
@@ -119,3 +125,83 @@ def mold_service_costs(molds: DataFrame, rework: DataFrame, maintenance: DataFra
     known = molds.select(F.col("id").alias("mold_id"))
     return repairs.unionByName(services).join(known, "mold_id", "left_semi").groupBy("mold_id", "year").agg(
         *(F.sum(c).alias(c) for c in sums))
+
+
+def inspection_coverage(measurements: DataFrame, dimensions: DataFrame) -> DataFrame:
+    """Of the forms of a dimension's product, the share that measured the dimension, and when it was last measured.
+
+    A form belongs to the product of its smallest reading id. Readings are dealt
+    out by form once; what is joined after that has one row per product and dimension.
+    """
+    form = Window.partitionBy("submission_id").orderBy("first_id")
+    pairs = measurements.where("submission_id is not null").select("submission_id", "dimension_id", "product_id", "id").repartition(
+        "submission_id").groupBy("submission_id", "dimension_id").agg(F.min("id").alias("first_id"), F.min_by("product_id", "id").alias("p"))
+    seen = pairs.select("dimension_id", F.first("p").over(form).alias("product_id"), (F.row_number().over(form) == 1).alias("opens")).groupBy(
+        "product_id", "dimension_id").agg(F.count(F.lit(1)).alias("measured"), F.count_if("opens").alias("opened"))
+    forms = seen.groupBy("product_id").agg(F.sum("opened").alias("forms"))
+    last = measurements.groupBy(F.col("dimension_id").alias("id")).agg(F.max("measurement_date").alias("last_measured"))
+    measured = seen.select(F.col("dimension_id").alias("id"), "product_id", "measured")
+    return dimensions.select("id", "product_id").join(forms, "product_id", "left").join(measured, ["id", "product_id"], "left").join(
+        last, "id", "left").select(
+        "id", "product_id", F.coalesce("forms", F.lit(0)).alias("forms"), F.coalesce("measured", F.lit(0)).alias("measured_forms"),
+        F.when(F.col("forms") > 0, F.coalesce("measured", F.lit(0)) / F.col("forms")).alias("coverage"), "last_measured")
+
+
+def quality_by_wear(measurements: DataFrame, dimensions: DataFrame, molds: DataFrame, rework: DataFrame, maintenance: DataFrame,
+                    step: int = WEAR_STEP) -> DataFrame:
+    """Share of readings out of tolerance by the cycles that a mold ran since its last service.
+
+    Wear is the difference of two running totals of the mold's credits: at the
+    reading and at the service before it. Both run over the moments of one day,
+    and start from what the days before have left.
+    """
+    readings = judged(measurements, dimensions).groupBy("product_id", F.col("measurement_date").alias("at")).agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(~F.col("in_tolerance")).alias("out"))
+    credits = history_credits(measurements).select("product_id", F.col("credited_at").alias("at"), "credit")
+    services = rework.select("mold_id", F.col("rework_date").alias("at")).unionByName(
+        maintenance.where("status = 'completed'").select("mold_id", F.col("completed_date").alias("at"))).where("at is not null")
+    moments = readings.unionByName(credits, allowMissingColumns=True).join(
+        molds.select(F.col("id").alias("mold_id"), "product_id"), "product_id").drop("product_id").unionByName(
+        services.withColumn("serviced", F.lit(True)), allowMissingColumns=True).groupBy("mold_id", "at", F.to_date("at").alias("day")).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("readings", "out", "credit")), F.max("serviced").alias("serviced"))
+    today = Window.partitionBy("mold_id", "day").orderBy("at")
+    moments = moments.withColumn("run", F.sum("credit").over(today))
+    service = F.max(F.when(F.col("serviced"), F.struct("at", "run")))
+    earlier = Window.partitionBy("mold_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy("mold_id", "day").agg(F.sum("credit").alias("total"), service.alias("last")).withColumn(
+        "before", F.coalesce(F.sum("total").over(earlier), F.lit(0)))
+    days = days.select("mold_id", "day", "before", F.max(F.when(F.col("last").isNotNull(), F.struct(
+        F.col("last.at").alias("at"), (F.col("before") + F.col("last.run")).alias("run")))).over(earlier).alias("carried"))
+    wear = F.coalesce(F.col("run") - F.col("last.run"), F.col("before") + F.col("run") - F.col("carried.run"))
+    return moments.withColumn("last", service.over(today)).where("readings > 0").join(days, ["mold_id", "day"]).groupBy(
+        "mold_id", F.floor(wear / step).alias("step")).agg(F.sum("readings").alias("readings"), F.sum("out").alias("out_count")).withColumn(
+        "out_rate", F.col("out_count") / F.col("readings"))
+
+
+def reject_drivers(measurements: DataFrame, dimensions: DataFrame, factors: tuple[str, ...] = ("machine_number", "shift", "inspector")) -> DataFrame:
+    """How much each machine, shift and inspector raises the odds of a reading out of tolerance, net of each other and the dimension.
+
+    A logistic regression with one effect per level and a penalty of half the sum
+    of squared effects. Readings alike in all factors are counted first. The driver
+    holds the levels and one number for each, dimensions included.
+    """
+    text = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
+    names = [*factors, "dimension_id"]
+    cells = judged(measurements, dimensions).groupBy(*(text(c).alias(c) for c in names), (~F.col("in_tolerance")).cast("double").alias("label")).agg(
+        F.count(F.lit(1)).cast("double").alias("n"))
+    total = cells.agg(F.sum("n")).first()[0]
+    if total is None:
+        return cells.sparkSession.createDataFrame([], "factor string, level string, readings long, out_count long, odds_ratio double")
+    places = [f"{c}_place" for c in names]
+    indexer = StringIndexer(inputCols=names, outputCols=places).fit(cells)
+    steps = Pipeline(stages=[indexer, OneHotEncoder(inputCols=places, outputCols=[f"{c}_level" for c in names], dropLast=False),
+                             VectorAssembler(inputCols=[f"{c}_level" for c in names], outputCol="features")])
+    rows = steps.fit(cells).transform(cells).select("features", "label", "n")
+    effects = LogisticRegression(weightCol="n", regParam=1 / total, standardization=False, tol=1e-12, maxIter=1000).fit(rows).coefficients.toArray()
+    levels = [(c, level) for c, of in zip(names, indexer.labelsArray) for level in of]
+    found = cells.sparkSession.createDataFrame([(c, level, float(x)) for (c, level), x in zip(levels, effects) if c in factors],
+                                               "factor string, level string, effect double")
+    counts = cells.select("label", "n", F.explode(F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in factors))).alias("of"))
+    counts = counts.groupBy("of.factor", "of.level").agg(F.sum("n").cast("long").alias("readings"), F.sum(F.col("n") * F.col("label")).cast("long").alias("out_count"))
+    return counts.join(found, ["factor", "level"]).select(
+        "factor", F.when(F.col("level") != "-", F.expr("substr(level, 2)")).alias("level"), "readings", "out_count", F.exp("effect").alias("odds_ratio"))

@@ -28,6 +28,21 @@ def mold_service_costs(spark: SparkSession, root: str) -> DataFrame:
     return ql.mold_service_costs(t.molds, t.rework_history, t.maintenance_schedule)
 
 
+def inspection_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return ql.inspection_coverage(t.measurements, t.dimensions)
+
+
+def quality_by_wear(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return ql.quality_by_wear(t.measurements, t.dimensions, t.molds, t.rework_history, t.maintenance_schedule)
+
+
+def reject_drivers(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return ql.reject_drivers(t.measurements, t.dimensions)
+
+
 # Reference SQL (DuckDB dialect), used by the tests.
 _PASS = "(d.nominal_value - d.tolerance_minus <= m.measured_value AND m.measured_value <= d.nominal_value + d.tolerance_plus)"
 
@@ -73,3 +88,33 @@ SELECT mold_id, CAST(year AS INT) AS year, CAST(sum(r) AS BIGINT) AS reworks, su
        CAST(sum(s) AS BIGINT) AS services, CAST(sum(l) AS BIGINT) AS late_services
 FROM e WHERE mold_id IN (SELECT id FROM molds) GROUP BY 1, 2
 """
+
+INSPECTION_COVERAGE_SQL = """
+WITH f AS (SELECT submission_id, arg_min(product_id, id) AS product_id FROM measurements WHERE submission_id IS NOT NULL GROUP BY 1),
+n AS (SELECT product_id, count(*) AS forms FROM f GROUP BY 1),
+m AS (SELECT dimension_id, f.product_id, count(DISTINCT submission_id) AS forms FROM measurements JOIN f USING (submission_id) GROUP BY 1, 2),
+l AS (SELECT dimension_id, max(measurement_date) AS last_measured FROM measurements GROUP BY 1)
+SELECT d.id, d.product_id, coalesce(n.forms, 0) AS forms, coalesce(m.forms, 0) AS measured_forms,
+       CASE WHEN n.forms > 0 THEN coalesce(m.forms, 0) / n.forms END AS coverage, last_measured
+FROM dimensions d LEFT JOIN n ON n.product_id = d.product_id
+  LEFT JOIN m ON m.product_id = d.product_id AND m.dimension_id = d.id LEFT JOIN l ON l.dimension_id = d.id
+"""
+
+QUALITY_BY_WEAR_SQL = f"""
+WITH h AS (
+  SELECT min(id) AS place, arg_min(struct_pack(m := machine_number, p := product_id, c := count, t := measurement_date), id) AS h
+  FROM measurements WHERE submission_id IS NOT NULL AND machine_number IS NOT NULL AND count IS NOT NULL GROUP BY submission_id),
+l AS (SELECT h.p AS product_id, h.t AS moment, lag(h.p) OVER w AS before, lag(h.c) OVER w AS credit FROM h WINDOW w AS (PARTITION BY h.m ORDER BY place)),
+c AS (SELECT o.id AS mold_id, moment, credit FROM l JOIN molds o ON o.product_id = l.before WHERE l.before <> l.product_id),
+s AS (SELECT mold_id, rework_date AS moment FROM rework_history WHERE rework_date IS NOT NULL
+      UNION ALL SELECT mold_id, completed_date FROM maintenance_schedule WHERE status = 'completed' AND completed_date IS NOT NULL),
+j AS (SELECT o.id AS mold_id, measurement_date AS moment, count(*) AS n, count(*) FILTER (WHERE NOT {_PASS}) AS bad
+      FROM measurements m JOIN dimensions d ON d.id = m.dimension_id JOIN molds o ON o.product_id = m.product_id GROUP BY 1, 2),
+t AS (SELECT j.mold_id, j.moment, any_value(n) AS n, any_value(bad) AS bad, max(s.moment) AS since
+      FROM j LEFT JOIN s ON s.mold_id = j.mold_id AND s.moment <= j.moment GROUP BY 1, 2),
+w AS (SELECT t.mold_id, t.moment, any_value(n) AS n, any_value(bad) AS bad, any_value(since) AS since, coalesce(sum(credit), 0) AS wear
+      FROM t LEFT JOIN c ON c.mold_id = t.mold_id AND c.moment > t.since AND c.moment <= t.moment GROUP BY 1, 2)
+SELECT mold_id, CASE WHEN since IS NOT NULL THEN CAST(floor(wear / 5000) AS BIGINT) END AS step, CAST(sum(n) AS BIGINT) AS readings,
+       CAST(sum(bad) AS BIGINT) AS out_count, sum(bad) / sum(n) AS out_rate
+FROM w GROUP BY 1, 2
+"""
