@@ -1,8 +1,9 @@
 """Text scores from a log-bilinear language model.
 
 A word's log-probability is bilinear in its own vector and the vectors of the
-two words before it. The model knows the most frequent words; all others share
-one class, inside which their corpus counts decide. It is trained with
+two words before it. The most frequent words have vectors of their own. Any other
+word, however many the corpus has, is modelled by its ending: words that end alike
+share a vector, and among them their corpus counts decide. It is trained with
 noise-contrastive estimation, one learner for each task over its own documents,
 and the learners' parameters are averaged.
 """
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 
 from tolvane.llm.rows import documents, stored
 
-#: Words with vectors of their own, the end of a text among them.
-CLASSES = 2048
+#: Words with vectors of their own, the end of a text among them, and endings with one.
+WORDS = 1536
+ENDINGS = 511
+#: Bytes of an ending; there can be 65,536 endings of two bytes, and 256 words of one.
+ENDING = 2
 WIDTH = 16
 NOISE = 48
 BATCH = 4096
@@ -65,33 +69,52 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Corpus totals and the frequent words; the first ``CLASSES - 1`` have a class each and class 0 is all other words."""
+    """Corpus totals, the frequent words, and ``(tokens, distinct words)`` of every ending.
+
+    Class 0 holds words with a rare ending, then come the words with a class each, then the endings.
+    """
 
     counts: dict[bytes, int]
     total: int
     distinct: int
+    endings: dict[bytes, tuple[int, int]]
 
     def __post_init__(self) -> None:
-        ranked = list(self.counts)[: CLASSES - 1]
+        ranked = list(self.counts)[:WORDS]
         if END not in ranked:
-            ranked = [END, *ranked[: CLASSES - 2]]
+            ranked = [END, *ranked[: WORDS - 1]]
         self.classes = {w: i for i, w in enumerate(ranked, 1)}
         own = np.array([self.counts.get(w, 0) for w in ranked], dtype=float)
-        self.others = self.total - own.sum()
-        self.share = np.concatenate([[self.others], own]) + 0.5
+        left = {e: list(of) for e, of in self.endings.items()}
+        for w in ranked:
+            if w in self.counts:
+                left[w[-ENDING:]][0] -= self.counts[w]
+                left[w[-ENDING:]][1] -= 1
+        common = sorted((e for e, (n, _) in left.items() if n), key=lambda e: (-left[e][0], e))[:ENDINGS]
+        self.by_ending = {e: i for i, e in enumerate(common, len(ranked) + 1)}
+        shared = np.array([left.pop(e) for e in common], dtype=float).reshape(-1, 2)
+        rest = np.array([*left.values()], dtype=float).reshape(-1, 2).sum(axis=0)
+        self.share = np.concatenate([rest[:1], own, shared[:, 0]]) + 0.5
         self.share /= self.share.sum()
-        #: What divides the smoothed count of a word without a class.
-        self.other_sum = self.others + 0.5 * (self.distinct - np.count_nonzero(own) + 1)
+        #: Whether words share the class, and the log of what then divides a word's smoothed count: one new word has a place in each.
+        self.joint = np.ones(len(self.share), dtype=bool)
+        self.joint[1 : len(ranked) + 1] = False
+        self.log_sum = np.zeros(len(self.share))
+        sums = np.vstack([rest, shared])
+        self.log_sum[self.joint] = np.log10(sums[:, 0] + 0.5 * (sums[:, 1] + 1))
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        known = self.classes.get
-        return np.fromiter([known(w, 0) for w in words], dtype=np.int32, count=len(words))
+        known, ending = self.classes.get, self.by_ending.get
+        return np.fromiter([known(w) or ending(w[-ENDING:], 0) for w in words], dtype=np.int32, count=len(words))
 
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     rows = [(bytes(r.word), r.n) for r in counts.where(F.col("n") >= total * FREQUENT).collect()]
-    return Vocabulary(dict(sorted(rows, key=lambda r: (-r[1], r[0]))), total, distinct)
+    ending = F.when(F.length("word") > ENDING, F.expr(f"substr(word, -{ENDING})")).otherwise(F.col("word"))
+    endings = {bytes(r.ending): (r.tokens, r.words) for r in counts.groupBy(ending.alias("ending")).agg(
+        F.sum("n").alias("tokens"), F.count(F.lit(1)).alias("words")).collect()}
+    return Vocabulary(dict(sorted(rows, key=lambda r: (-r[1], r[0]))), total, distinct, endings)
 
 
 class LogBilinear:
@@ -197,7 +220,7 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, key: str = "doc_id", t
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(vocabulary)
     model = context.broadcast((uuid.uuid4().hex, train(learned_from, shared, text)))
-    total, base_sum, other_sum = vocabulary.total, vocabulary.total + 0.5 * (vocabulary.distinct + 1), vocabulary.other_sum
+    total, base_sum = vocabulary.total, vocabulary.total + 0.5 * (vocabulary.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value
@@ -218,9 +241,8 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, key: str = "doc_id", t
                 known = [logs.get(w) for w in of]
                 held = np.array([x or 0.0 for x in known])
                 rare = Counter(w for w, x in zip(of, known) if x is None)
-                classless = int((ids == 0).sum())
                 found = len(of) - rare.total()
-                score += float(held[ids == 0].sum()) - classless * math.log10(other_sum)
+                score += float(held[words.joint[ids]].sum() - words.log_sum[ids].sum())
                 out.append((i, None, len(of), found, float(held.sum()) - len(of) * math.log10(base_sum), score))
                 if complete:
                     new = rare.total()
@@ -236,8 +258,10 @@ def score_texts(docs: DataFrame, learned_from: DataFrame, key: str = "doc_id", t
     rows = docs.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema[0].dataType.simpleString()
     parts = rows.mapInArrow(run, f"key {kind}, row long, word binary, n long, found long, base double, score double")
-    # A text's own row has no word; the others bring a rare word each, whose count is joined.
-    joined = parts.join(counts.select("word", F.col("n").alias("c")), "word", "left")
+    # A text's own row has no word; the others bring a rare word each, whose count is joined. The former
+    # are spread by a key that no word can be, as words hold no blank.
+    found = F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary"))
+    joined = parts.withColumn("sought", found).join(counts.select(F.col("word").alias("sought"), F.col("n").alias("c")), "sought", "left")
     whole, rare = F.col("word").isNull(), F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 0.5)
     sums = joined.groupBy("key", "row").agg(
         F.sum(F.when(whole, F.col("n"))).alias("n_tokens"),
