@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pandas as pd
@@ -199,3 +200,13 @@ def test_columns_with_dots_stay(spark):
     docs = spark.createDataFrame([(i, "one two three", "s", i) for i in range(9)], "doc_id long, text string, source string, `a.b` long")
     assert mixing.mixed_documents(docs).columns == docs.columns
     assert similar_texts.one_of_each_group(docs).collect() == [(0, "one two three", "s", 0)]
+
+
+def test_short_texts_with_a_common_notice_cost_no_comparison_of_all():
+    """Six thousand texts that are half the same notice, two of them near copies, are joined in seconds, not minutes."""
+    notice = [f"notice{i}" for i in range(14)]
+    texts = [" ".join([*notice, *(f"w{i}x{k}" for k in range(14))]) for i in range(6000)]
+    texts.append(texts[1234] + " more")
+    start = time.process_time()
+    links = similar_texts.join_block([similar_texts.ngrams(t.encode()) for t in texts])
+    assert [sorted(x) for x in links] == [[1234, 6000]] and time.process_time() - start < 30

@@ -3,13 +3,16 @@
 A text is the set of its five-word runs; two texts are linked when the shared
 part of their sets is three quarters of all or more. Min-hash values only cut
 the corpus into blocks of texts that may be linked. Inside a block the sets, in
-one global order, lie in a prefix tree: a query walks it once, texts with a
-common beginning share the overlap counted so far, and a branch is left as soon
-as its remaining length cannot reach the overlap that a link needs.
+one global order with rare n-grams first, lie in a prefix tree. Linked texts
+share one of their rarest n-grams, so a query walks only the branches to texts
+that do. Texts with a common beginning share the overlap counted so far, and a
+branch is left as soon as its remaining length cannot reach the overlap that a
+link needs.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
@@ -61,7 +64,10 @@ def min_hashes(grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Branch:
-    """A run of n-grams that all texts below it have: places ``start`` to ``end`` of the set ``of``."""
+    """A run of n-grams that all texts below it have: places ``start`` to ``end`` of the set ``of``.
+
+    In the order of the tree, the texts below it are those from ``first`` on, up to the next branch.
+    """
 
     of: int
     start: int
@@ -70,14 +76,16 @@ class Branch:
     texts: list[int] = field(default_factory=list)
     shortest: int = 0
     longest: int = 0
+    first: int = 0
+    firsts: list[int] = field(default_factory=list)
 
 
-def prefix_tree(sets: list[np.ndarray]) -> Branch:
-    """Tree of sets of sorted ranks; branches without a fork are one run."""
+def prefix_tree(sets: list[np.ndarray]) -> tuple[Branch, list[int]]:
+    """Tree of sets of sorted ranks, and the sets in its order; branches without a fork are one run."""
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">u4").tobytes())
     root, last = Branch(0, 0, 0), None
     path, made = [root], [root]
-    for i in order:
+    for place, i in enumerate(order):
         own, common = sets[i], 0
         if last is not None:
             n = min(len(last), len(own))
@@ -87,12 +95,12 @@ def prefix_tree(sets: list[np.ndarray]) -> Branch:
         while path[-1].end > common:
             cut = path.pop()
         if cut is not None and path[-1].end < common:
-            fork = Branch(cut.of, cut.start, common, [cut])
+            fork = Branch(cut.of, cut.start, common, [cut], first=cut.first)
             path[-1].below[-1] = fork
             cut.start = common
             path.append(fork)
         if len(own) > common:
-            leaf = Branch(i, common, len(own))
+            leaf = Branch(i, common, len(own), first=place)
             path[-1].below.append(leaf)
             path.append(leaf)
         path[-1].texts.append(i)
@@ -104,7 +112,8 @@ def prefix_tree(sets: list[np.ndarray]) -> Branch:
     for b in reversed(ordered):
         sizes = [b.end] * bool(b.texts) + [x.shortest for x in b.below]
         b.shortest, b.longest = min(sizes, default=0), max([b.end, *(x.longest for x in b.below)])
-    return root
+        b.firsts = [x.first for x in b.below]
+    return root, order
 
 
 def needed(a: int, b: int) -> int:
@@ -112,28 +121,53 @@ def needed(a: int, b: int) -> int:
     return -(-SIMILAR * (a + b) // (100 + SIMILAR))
 
 
-def linked(tree: Branch, sets: list[np.ndarray], query: int, held: np.ndarray) -> Iterator[int]:
-    """Texts linked with the query. ``held`` is a scratch array of False for every rank."""
+def sharing_rare(sets: list[np.ndarray], order: list[int]) -> Callable[[int], np.ndarray]:
+    """Finds the places in ``order`` of all sets that may be linked with a set.
+
+    Linked sets share ``SIMILAR`` hundredths of each. So many cannot all lie
+    behind the beginnings taken here, which hold the rarest n-grams.
+    """
+    rare = [s[: len(s) - -(-SIMILAR * len(s) // 100) + 1] for s in sets]
+    ranks = np.concatenate([rare[i] for i in order])
+    places = np.repeat(np.arange(len(order)), [len(rare[i]) for i in order])
+    by_rank = np.argsort(ranks, kind="stable")
+    ranks, places = ranks[by_rank], places[by_rank]
+
+    def find(query: int) -> np.ndarray:
+        starts, ends = (np.searchsorted(ranks, rare[query], side=side) for side in ("left", "right"))
+        return np.unique(np.concatenate([places[a:b] for a, b in zip(starts, ends)]))
+
+    return find
+
+
+def linked(tree: Branch, sets: list[np.ndarray], query: int, held: np.ndarray, places: list[int]) -> Iterator[int]:
+    """Texts linked with the query, of those at ``places`` in the tree's order. ``held`` is a scratch array of False for every rank."""
     own = sets[query]
     held[own] = True
-    todo = [(b, 0) for b in tree.below]
+    todo = [(tree, 0, places)]
     while todo:
-        branch, overlap = todo.pop()
-        run = sets[branch.of][branch.start : branch.end]
-        overlap += int(np.count_nonzero(held[run]))
-        left = min(len(own) - int(np.searchsorted(own, run[-1], side="right")), branch.longest - branch.end)
-        if branch.texts and overlap >= needed(len(own), branch.end):
-            yield from branch.texts
-        if overlap + left >= needed(len(own), branch.shortest):
-            todo += [(b, overlap) for b in branch.below]
+        above, shared, places = todo.pop()
+        at = bisect_left(places, above.firsts[0]) if above.below else len(places)
+        while at < len(places):
+            child = bisect_right(above.firsts, places[at]) - 1
+            branch, start = above.below[child], at
+            at = bisect_left(places, above.firsts[child + 1], at) if child + 1 < len(above.below) else len(places)
+            run = sets[branch.of][branch.start : branch.end]
+            overlap = shared + int(np.count_nonzero(held[run]))
+            left = min(len(own) - int(np.searchsorted(own, run[-1], side="right")), branch.longest - branch.end)
+            if branch.texts and overlap >= needed(len(own), branch.end):
+                yield from branch.texts
+            if overlap + left >= needed(len(own), branch.shortest):
+                todo.append((branch, overlap, places[start:at]))
     held[own] = False
 
 
-def connecting_links(groups: np.ndarray, ask: Callable[[int], Iterable[int]]) -> list[tuple[int, int]]:
+def connecting_links(groups: np.ndarray, ask: Callable[[int, np.ndarray], Iterable[int]]) -> list[tuple[int, int]]:
     """Links that connect whatever ``ask`` connects, for texts that are in ``groups`` already.
 
     A link between two components has an end outside the largest one, so texts
     inside the largest never ask. A dense block is done after a few queries.
+    ``ask`` also gets the mask of the texts that the query is not connected with yet.
     """
     component = np.unique(groups, return_inverse=True)[1]
     size, asked, links = np.bincount(component), np.zeros(len(groups), dtype=bool), []
@@ -143,7 +177,7 @@ def connecting_links(groups: np.ndarray, ask: Callable[[int], Iterable[int]]) ->
             return links
         query = int(open_texts[0])
         asked[query] = True
-        for other in ask(query):
+        for other in ask(query, component != component[query]):
             a, b = component[query], component[other]
             if a != b:
                 a, b = (a, b) if size[a] >= size[b] else (b, a)
@@ -158,13 +192,19 @@ def join_block(grams: list[np.ndarray]) -> list[tuple[int, int]]:
     rank = np.empty(len(ranks), dtype=np.int64)
     rank[np.argsort(often, kind="stable")] = np.arange(len(ranks))
     sets = [np.sort(r) for r in np.split(rank[places], np.cumsum([len(g) for g in grams])[:-1])]
-    tree, held = prefix_tree(sets), np.zeros(len(ranks), dtype=bool)
-    return connecting_links(np.arange(len(sets)), lambda query: linked(tree, sets, query, held))
+    (tree, order), held = prefix_tree(sets), np.zeros(len(ranks), dtype=bool)
+    find, text_at = sharing_rare(sets, order), np.array(order)
+
+    def ask(query: int, apart: np.ndarray) -> Iterator[int]:
+        places = find(query)
+        return linked(tree, sets, query, held, places[apart[text_at[places]]].tolist())
+
+    return connecting_links(np.arange(len(sets)), ask)
 
 
 def join_band(groups: np.ndarray, low: np.ndarray) -> list[tuple[int, int]]:
     """Links between the groups of a band whose texts may be similar by their min-hashes."""
-    return connecting_links(groups, lambda query: np.flatnonzero((low == low[query]).sum(axis=1) >= UNLIKE * BANDS * BAND))
+    return connecting_links(groups, lambda query, _: np.flatnonzero((low == low[query]).sum(axis=1) >= UNLIKE * BANDS * BAND))
 
 
 def in_pairs_of_parts(rows: DataFrame, key: str, parts: Column) -> DataFrame:
