@@ -115,3 +115,17 @@ def test_reject_drivers_equal_a_plain_solver(spark):
     assert got["inspector", "b"].out_count == sum(r[7] == "b" and r[3] > 2 for r in rows)
     alike = ql.reject_drivers(table.where("measured_value = 1"), spec).collect()
     assert {r.odds_ratio for r in alike} == {1.0} and ql.reject_drivers(table.limit(0), spec).collect() == []
+
+
+def test_reject_drivers_take_few_passes(spark):
+    """Twenty thousand made-up readings of 900 dimensions, each measured on few machines."""
+    rows = spark.range(20_000).selectExpr(
+        "id", "1L product_id", "id % 900 dimension_id", "if(xxhash64(id) % 19 = 0 or xxhash64(id, 1) % 23 = id % 3, 9D, 1D) measured_value",
+        "timestamp_ntz'2024-01-01' measurement_date", "concat('M', id % 900 % 30 + xxhash64(id, 2) % 2) machine_number", "1 count",
+        "concat('i', xxhash64(id, 3) % 20) inspector", "string(xxhash64(id, 4) % 3) shift", "'f' submission_id", "false date_only")
+    spec = spark.range(900).selectExpr("id", "1L product_id", "'a' dimension_name", "1D nominal_value", "0.1D tolerance_plus", "0.1D tolerance_minus")
+    spark.sparkContext.setJobGroup("reject drivers", "count the jobs")
+    found = ql.reject_drivers(rows, spec).collect()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("reject drivers")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) > 70 and 0 < len(jobs) < 100

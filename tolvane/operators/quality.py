@@ -7,13 +7,13 @@ forms of a day after that.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tolvane.functions.tolerance import in_tolerance, lower_limit, upper_limit
+from tolvane.operators.effects import level_effects
 from tolvane.operators.inspection import judged
 from tolvane.operators.molds import history_credits
 
@@ -183,25 +183,24 @@ def reject_drivers(measurements: DataFrame, dimensions: DataFrame, factors: tupl
 
     A logistic regression with one effect per level and a penalty of half the sum
     of squared effects. Readings alike in all factors are counted first. The driver
-    holds the levels and one number for each, dimensions included.
+    holds one text and a few numbers for each level of the factors; the effects of
+    dimensions stay in the tasks.
     """
     text = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
-    names = [*factors, "dimension_id"]
-    cells = judged(measurements, dimensions).groupBy(*(text(c).alias(c) for c in names), (~F.col("in_tolerance")).cast("double").alias("label")).agg(
-        F.count(F.lit(1)).cast("double").alias("n"))
-    total = cells.agg(F.sum("n")).first()[0]
-    if total is None:
-        return cells.sparkSession.createDataFrame([], "factor string, level string, readings long, out_count long, odds_ratio double")
-    places = [f"{c}_place" for c in names]
-    indexer = StringIndexer(inputCols=names, outputCols=places).fit(cells)
-    steps = Pipeline(stages=[indexer, OneHotEncoder(inputCols=places, outputCols=[f"{c}_level" for c in names], dropLast=False),
-                             VectorAssembler(inputCols=[f"{c}_level" for c in names], outputCol="features")])
-    rows = steps.fit(cells).transform(cells).select("features", "label", "n")
-    effects = LogisticRegression(weightCol="n", regParam=1 / total, standardization=False, tol=1e-12, maxIter=1000).fit(rows).coefficients.toArray()
-    levels = [(c, level) for c, of in zip(names, indexer.labelsArray) for level in of]
-    found = cells.sparkSession.createDataFrame([(c, level, float(x)) for (c, level), x in zip(levels, effects) if c in factors],
-                                               "factor string, level string, effect double")
-    counts = cells.select("label", "n", F.explode(F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in factors))).alias("of"))
-    counts = counts.groupBy("of.factor", "of.level").agg(F.sum("n").cast("long").alias("readings"), F.sum(F.col("n") * F.col("label")).cast("long").alias("out_count"))
-    return counts.join(found, ["factor", "level"]).select(
-        "factor", F.when(F.col("level") != "-", F.expr("substr(level, 2)")).alias("level"), "readings", "out_count", F.exp("effect").alias("odds_ratio"))
+    cells = judged(measurements, dimensions).groupBy("dimension_id", *(text(c).alias(c) for c in factors)).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(~F.col("in_tolerance")).alias("hits")).persist()
+    alike = cells.groupBy(*factors).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+    found = alike.select("n", "hits", F.explode(F.array(*(F.struct(F.lit(c).alias("factor"), F.col(c).alias("level")) for c in factors))).alias("of")).groupBy(
+        "of.factor", "of.level").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits")).orderBy("level").collect()
+    levels = {c: [r for r in found if r.factor == c] for c in factors}
+    total, hits = (sum(r[c] for r in levels[factors[0]]) for c in ("n", "hits"))
+    effects = [[0.0] * len(of) for of in levels.values()]
+    if 0 < hits < total:
+        placed = cells
+        for c, of in levels.items():
+            places = cells.sparkSession.createDataFrame([(r.level, i) for i, r in enumerate(of)], f"`{c}` string, `{c}_place` int")
+            placed = placed.join(F.broadcast(places), c).drop(c)
+        effects = level_effects(placed, "dimension_id", {f"{c}_place": len(of) for c, of in levels.items()}, hits / total)
+    cells.unpersist()
+    rows = [(c, None if r.level == "-" else r.level[1:], r.n, r.hits, math.exp(x)) for (c, of), own in zip(levels.items(), effects) for r, x in zip(of, own)]
+    return cells.sparkSession.createDataFrame(rows, "factor string, level string, readings long, out_count long, odds_ratio double")
