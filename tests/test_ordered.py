@@ -66,3 +66,12 @@ def test_global_rank_gap_free_within_groups(spark):
     for key, part in grouped.groupby("key"):
         assert list(part.sort_values("rank").seq) == sorted(part.seq, reverse=True)
         assert sorted(part["rank"]) == list(range(1, len(part) + 1))
+
+
+def test_tasks_follow_the_number_of_rows(spark):
+    from tolvane.operators.ordered import dealt
+
+    rows = spark.range(2000).selectExpr("id", "id % 500 k")
+    spread = dealt(rows, "k", rows_per_task=50)
+    held = spread.selectExpr("k", "spark_partition_id() p").distinct().collect()
+    assert spread.rdd.getNumPartitions() == 40 and len(held) == 500 and sorted(spread.collect()) == sorted(rows.collect())

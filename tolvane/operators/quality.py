@@ -16,6 +16,7 @@ from tolvane.functions.tolerance import in_tolerance, lower_limit, upper_limit
 from tolvane.operators.effects import level_effects
 from tolvane.operators.inspection import judged
 from tolvane.operators.molds import history_credits
+from tolvane.operators.ordered import dealt
 
 #: Days before and after a repair whose readings are compared.
 EFFECT_DAYS = 30
@@ -134,8 +135,8 @@ def inspection_coverage(measurements: DataFrame, dimensions: DataFrame) -> DataF
     out by form once; what is joined after that has one row per product and dimension.
     """
     form = Window.partitionBy("submission_id").orderBy("first_id")
-    pairs = measurements.where("submission_id is not null").select("submission_id", "dimension_id", "product_id", "id").repartition(
-        "submission_id").groupBy("submission_id", "dimension_id").agg(F.min("id").alias("first_id"), F.min_by("product_id", "id").alias("p"))
+    rows = measurements.where("submission_id is not null").select("submission_id", "dimension_id", "product_id", "id")
+    pairs = dealt(rows, "submission_id").groupBy("submission_id", "dimension_id").agg(F.min("id").alias("first_id"), F.min_by("product_id", "id").alias("p"))
     seen = pairs.select("dimension_id", F.first("p").over(form).alias("product_id"), (F.row_number().over(form) == 1).alias("opens")).groupBy(
         "product_id", "dimension_id").agg(F.count(F.lit(1)).alias("measured"), F.count_if("opens").alias("opened"))
     forms = seen.groupBy("product_id").agg(F.sum("opened").alias("forms"))
