@@ -55,3 +55,12 @@ def test_stream_does_not_depend_on_order_cuts_or_restart(spark, tmp_path):
             stream_drift_alarms(spark, root, str(tmp_path / "cut"), str(tmp_path / "source"), 1)
         pq.write_table(data.take(order[k::4]), folder / f"{k}.parquet")
     assert found(stream_drift_alarms(spark, root, str(tmp_path / "cut"), str(tmp_path / "source"), 1)) == want
+
+
+def test_tasks_follow_the_number_of_readings(spark, monkeypatch):
+    from tolvane.operators import drift, ordered
+
+    monkeypatch.setattr(drift, "dealt", lambda df, *keys: ordered.dealt(df, *keys, rows_per_task=50))
+    rows = spark.range(2000).selectExpr("id % 40 dimension_id", "id", "'above' side", "timestamp_ntz'2024-01-01' measurement_date")
+    found = drift_alarms(rows, 100)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString() and found.count() == 40

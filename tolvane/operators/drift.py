@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tolvane.operators.ordered import dealt
+
 #: Readings in a row on one side that raise an alarm.
 ALARM_LENGTH = 8
 
@@ -26,7 +28,7 @@ def drift_alarms(sides: DataFrame, bucket_width: int, length: int = ALARM_LENGTH
     """
     part = ["dimension_id", "bucket"]
     here = Window.partitionBy(*part).orderBy("id")
-    rows = sides.withColumn("bucket", F.floor(F.col("id") / bucket_width)).withColumn(
+    rows = dealt(sides.withColumn("bucket", F.floor(F.col("id") / bucket_width)), *part).withColumn(
         "turn", (~F.col("side").eqNullSafe(F.lag("side").over(here))).cast("int"))
     rows = rows.withColumn("run", F.sum("turn").over(here)).withColumn("place", F.row_number().over(Window.partitionBy(*part, "run").orderBy("id")))
     head = F.when(F.col("place") <= length, F.struct("id", "measurement_date"))
