@@ -53,3 +53,13 @@ def test_product_comments_set_verbatim_and_cleared(spark):
     ch = spark.createDataFrame([(1, 1, " new "), (1, 2, None)], "id bigint, order bigint, comments string")
     got = {r.id: r.comments for r in set_product_comments(p, ch).collect()}
     assert got == {1: None, 2: "keep"}
+
+
+def test_an_append_writes_a_bounded_number_of_readings_in_a_task(spark, scratch, monkeypatch):
+    from tolvane.sources import sinks
+
+    monkeypatch.setattr(sinks, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 2000, 1, 1).selectExpr("id", "timestamp_ntz'2024-01-15' + make_interval(0, int(id % 3)) measurement_date")
+    append_readings(rows, scratch + "/bounded")
+    files = spark.read.parquet(scratch + "/bounded").selectExpr("input_file_name() f").groupBy("f").count().collect()
+    assert sum(r["count"] for r in files) == 2000 and max(r["count"] for r in files) < 400
