@@ -210,3 +210,17 @@ def test_short_texts_with_a_common_notice_cost_no_comparison_of_all():
     start = time.process_time()
     links = similar_texts.join_block([similar_texts.ngrams(t.encode()) for t in texts])
     assert [sorted(x) for x in links] == [[1234, 6000]] and time.process_time() - start < 30
+
+
+def test_copies_with_too_many_changes_cost_no_comparison_of_all():
+    """Each text changes 14 words of one original, too many for a link; one text has a near copy."""
+    rng, original, texts = np.random.default_rng(8), [f"w{i}" for i in range(300)], []
+    for i in range(2000):
+        words = original[:]
+        for k in rng.choice(300, 14, replace=False):
+            words[k] = f"n{i}x{k}"
+        texts.append(" ".join(words))
+    texts.append(texts[1234] + " more")
+    start = time.process_time()
+    links = similar_texts.join_block([similar_texts.ngrams(t.encode()) for t in texts])
+    assert [sorted(x) for x in links] == [[1234, 2000]] and time.process_time() - start < 6

@@ -125,21 +125,51 @@ def sharing_rare(sets: list[np.ndarray], order: list[int]) -> Callable[[int], np
     """Finds the places in ``order`` of all sets that may be linked with a set.
 
     Linked sets share ``SIMILAR`` hundredths of each. So many cannot all lie
-    behind the beginnings taken here, which hold the rarest n-grams.
+    behind the beginnings taken here, which hold the rarest n-grams. Where these
+    are common too, as among copies with many changes, they name about every
+    set, and ``sharing_enough`` alone tells which ones to compare.
     """
     rare = [s[: len(s) - -(-SIMILAR * len(s) // 100) + 1] for s in sets]
     ranks = np.concatenate([rare[i] for i in order])
     places = np.repeat(np.arange(len(order)), [len(rare[i]) for i in order])
     by_rank = np.argsort(ranks, kind="stable")
     ranks, places = ranks[by_rank], places[by_rank]
+    everywhere, enough = np.arange(len(order)), sharing_enough(sets, order)
 
     def find(query: int) -> np.ndarray:
         starts, ends = (np.searchsorted(ranks, rare[query], side=side) for side in ("left", "right"))
-        return np.unique(np.concatenate([places[a:b] for a, b in zip(starts, ends)]))
+        if (ends - starts).sum() > len(order):
+            return enough(query, everywhere)
+        return enough(query, np.unique(np.concatenate([places[a:b] for a, b in zip(starts, ends)])))
 
     return find
 
 
+def sharing_enough(sets: list[np.ndarray], order: list[int]) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Keeps those places in ``order`` whose sets can share enough with a set to be linked with it.
+
+    Each set is drawn as a row of bits, one for each n-gram that other sets have
+    too; some n-grams fall on one bit. Two sets share at most the bits that both
+    have and what one of them has beyond its bits.
+    """
+    sizes, flat = np.array([len(sets[i]) for i in order]), np.concatenate([sets[i] for i in order])
+    several = np.bincount(flat)[flat] > 1
+    rows, flat = np.repeat(np.arange(len(order)), sizes)[several], flat[several]
+    words = len(flat) // (16 * len(order)) + 1
+    bits = np.zeros(len(order) * words, dtype=np.uint64)
+    np.bitwise_or.at(bits, rows * words + flat // 64 % words, np.uint64(1) << (flat % 64).astype(np.uint64))
+    bits = bits.reshape(len(order), words)
+    beyond = np.bincount(rows, minlength=len(order)) - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    place = np.argsort(order)
+
+    def keep(query: int, places: np.ndarray) -> np.ndarray:
+        own = place[query]
+        both = np.bitwise_count(bits[places] & bits[own]).sum(axis=1, dtype=np.int64)
+        return places[both + np.minimum(beyond[places], beyond[own]) >= needed(len(sets[query]), sizes[places])]
+
+    return keep
+
+
 def linked(tree: Branch, sets: list[np.ndarray], query: int, held: np.ndarray, places: list[int]) -> Iterator[int]:
     """Texts linked with the query, of those at ``places`` in the tree's order. ``held`` is a scratch array of False for every rank."""
     own = sets[query]
@@ -204,7 +234,13 @@ def join_block(grams: list[np.ndarray]) -> list[tuple[int, int]]:
 
 def join_band(groups: np.ndarray, low: np.ndarray) -> list[tuple[int, int]]:
     """Links between the groups of a band whose texts may be similar by their min-hashes."""
-    return connecting_links(groups, lambda query, _: np.flatnonzero((low == low[query]).sum(axis=1) >= UNLIKE * BANDS * BAND))
+    low = np.ascontiguousarray(low.T)
+
+    def ask(query: int, _: np.ndarray) -> np.ndarray:
+        same = (low == low[:, query, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return np.flatnonzero(same >= UNLIKE * BANDS * BAND)
+
+    return connecting_links(groups, ask)
 
 
 def in_pairs_of_parts(rows: DataFrame, key: str, parts: Column) -> DataFrame:
