@@ -93,6 +93,12 @@ def test_repeats_equal_brute_force(docs, texts):
         assert bytes(got[i].kept) == bytes(c for k, c in enumerate(data) if k not in gone)
 
 
+def test_repeats_are_the_same_when_texts_are_shuffled(docs, monkeypatch):
+    few = sorted(map(str, repeated_passages.remove_repeats(docs).collect()))
+    monkeypatch.setattr(repeated_passages, "SMALL", -1)
+    assert sorted(map(str, repeated_passages.remove_repeats(docs).collect())) == few
+
+
 def test_suffix_array_is_sorted():
     random.seed(5)
     for _ in range(200):
@@ -224,3 +230,25 @@ def test_copies_with_too_many_changes_cost_no_comparison_of_all():
     start = time.process_time()
     links = similar_texts.join_block([similar_texts.ngrams(t.encode()) for t in texts])
     assert [sorted(x) for x in links] == [[1234, 2000]] and time.process_time() - start < 6
+
+
+def test_parts_travel_in_a_fraction_of_their_bytes_and_match_exactly():
+    """Made-up texts that share long passages, zero bytes included; all their parts are matched at once."""
+    rng = random.Random(1)
+    base = bytes(rng.choice(b"abcd \0") for _ in range(3000))
+    texts = []
+    for _ in range(12):
+        text = bytearray(base[rng.randint(0, 1000) : rng.randint(1500, 3000)])
+        for _ in range(rng.randint(0, 9)):
+            text[rng.randrange(len(text))] = rng.choice(b"abx\0")
+        texts.append(bytes(text))
+    parts = [repeated_passages.cut_parts(t, i, repeated_passages.anchored_runs(t)) for i, t in enumerate(texts)]
+    packed = repeated_passages.packed({name: np.concatenate([p[name] for p in parts]) for name in repeated_passages.PART})
+    assert len(packed) < 0.5 * sum(int(p["strings"].sum()) + 49 * len(p["strings"]) for p in parts)
+    ids, starts, ends = repeated_passages.repeated_spans(repeated_passages.unpacked([packed]))
+    seen = set()
+    for i, text in enumerate(texts):
+        strings = [text[k : k + 50] for k in range(len(text) - 49)]
+        want = {k + j for k, s in enumerate(strings) if s in seen for j in range(50)}
+        seen.update(strings)
+        assert {k for own, a, b in zip(ids, starts, ends) if own == i for k in range(a, b)} == want

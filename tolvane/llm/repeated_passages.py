@@ -3,15 +3,14 @@
 Every 50-byte string belongs to one anchor, the smallest hash of the short
 strings inside it, so equal strings meet under the same anchor wherever they
 stand. Anchors that only one document has are told apart first, by short marks.
-The text around the others is dealt into shards by anchor. Their suffix arrays
-are built by induced sorting, and the permuted common prefixes tell which
-strings are equal.
+The text around the others is dealt into shards by anchor. There a suffix array
+brings equal strings together. Text travels compressed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,82 +23,39 @@ from tolvane.llm.rows import SMALL, documents, small_side, stored
 LENGTH = 50
 #: Bytes of the strings whose hashes make anchors.
 GRAM = 32
+#: Bytes that a 50-byte string has beside its anchor; none reaches farther from it to either side.
+BESIDE = LENGTH - GRAM
 #: Bytes of text for each shard that anchors are dealt into.
-SHARD = 2_000_000
+SHARD = 8_000_000
 #: Bytes of text for each shard in which anchors are counted.
 MARKED = 20_000_000
 #: Parts that a task gathers before it sends them on.
-PARTS = 150_000
+PARTS = 400_000
+#: A part: its document, where it starts there, the bytes before its anchor, its 50-byte strings, and its text with the anchor in the middle.
+PART = {"id": "<i8", "start": "<i8", "before": "u1", "strings": "u1", "text": f"V{LENGTH + BESIDE}"}
 
 
-def suffix_array(s: list[int], size: int) -> list[int]:
-    """Suffix array of numbers below ``size`` that end with a single 0, by induced sorting.
+def suffix_array(s: list[int] | np.ndarray, size: int, depth: int | None = None) -> list[int]:
+    """Suffix array of numbers below ``size`` that end with a single 0, by prefix doubling.
 
-    Suffixes are classed as smaller or larger than the next one. The leftmost
-    smaller ones are sorted, by recursion when their substrings repeat, and
-    induce the order of all others in two sweeps.
+    Suffixes are ranked by as many letters as fit into one number, then by twice
+    as many, until all differ or ``depth`` letters are sorted.
     """
-    n = len(s)
-    smaller = [False] * n
-    smaller[-1] = True
-    for i in range(n - 2, -1, -1):
-        smaller[i] = s[i] < s[i + 1] or (s[i] == s[i + 1] and smaller[i + 1])
-    first = [i for i in range(1, n) if smaller[i] and not smaller[i - 1]]
-    counts = [0] * size
-    for c in s:
-        counts[c] += 1
-
-    def induce(order: list[int]) -> list[int]:
-        out, tails, total = [-1] * n, [], 0
-        for c in counts:
-            total += c
-            tails.append(total)
-        at = tails[:]
-        for i in reversed(order):
-            at[s[i]] -= 1
-            out[at[s[i]]] = i
-        heads = [t - c for t, c in zip(tails, counts)]
-        for i in out:
-            if i > 0 and not smaller[i - 1]:
-                out[heads[s[i - 1]]] = i - 1
-                heads[s[i - 1]] += 1
-        for k in range(n - 1, -1, -1):
-            i = out[k]
-            if i > 0 and smaller[i - 1]:
-                tails[s[i - 1]] -= 1
-                out[tails[s[i - 1]]] = i - 1
-        return out
-
-    if n == 1:
-        return [0]
-    ends = dict(zip(first, [i + 1 for i in first[1:]] + [n]))
-    names, name, last = {}, -1, None
-    for i in induce(first):
-        if i in ends:
-            part = s[i : ends[i]]
-            name += part != last
-            names[i], last = name, part
-    reduced = [names[i] for i in first]
-    if name + 1 < len(first):
-        return induce([first[i] for i in suffix_array(reduced, name + 1)])
-    return induce(sorted(first, key=names.__getitem__))
-
-
-def common_prefixes(s: list[int], order: list[int]) -> list[int]:
-    """For each place in the text, how much its suffix shares with the one sorted before it."""
-    before = [-1] * len(s)
-    for a, b in zip(order, order[1:]):
-        before[b] = a
-    shared, n = [0] * len(s), 0
-    for i, j in enumerate(before):
-        if j < 0:
-            n = 0
-            continue
-        while i + n < len(s) and j + n < len(s) and s[i + n] == s[j + n]:
-            n += 1
-        shared[i] = n
-        n = max(n - 1, 0)
-    return shared
+    letter = size.bit_length()
+    known = max(1, 62 // letter)
+    padded = np.concatenate([np.asarray(s, dtype=np.int64), np.zeros(known, np.int64)])
+    rank = np.zeros(len(s), dtype=np.int64)
+    for i in range(known):
+        rank = rank << letter | padded[i : i + len(s)]
+    while True:
+        order = np.argsort(rank, kind="stable")
+        new = np.diff(rank[order], prepend=-1) != 0
+        if new.all() or depth and known >= depth:
+            return order.tolist()
+        rank[order] = np.cumsum(new)
+        after = np.zeros(len(s), dtype=np.int64)
+        after[:-known] = rank[known:]
+        rank, known = rank * (len(s) + 1) + after, 2 * known
 
 
 def anchored_runs(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -167,46 +123,94 @@ def shared_anchors(fresh: DataFrame, shards: int) -> DataFrame:
     return packed.groupBy("shard").applyInArrow(repeated, "id long, marks binary").groupBy("id").agg(F.collect_list("marks").alias("marks"))
 
 
-def least_holders(parts: list[tuple[bytes, int]], holders: list[int]) -> list[list[int]]:
-    """For each 50-byte string of different parts of one anchor, the smallest document that has it.
+def packed(parts: dict[str, np.ndarray]) -> bytes:
+    return zlib.compress(b"".join(parts[name].tobytes() for name in PART), 1)
 
-    Every such string holds the anchor's own bytes, whose place comes with each
-    part, so they stand in the sorted text as one letter.
+
+def unpacked(data: list[bytes]) -> dict[str, np.ndarray]:
+    columns: dict[str, list[np.ndarray]] = {name: [] for name in PART}
+    for one in map(zlib.decompress, data):
+        count, at = len(one) // sum(np.dtype(kind).itemsize for kind in PART.values()), 0
+        for name, kind in PART.items():
+            columns[name].append(np.frombuffer(one, kind, count, at))
+            at += columns[name][-1].nbytes
+    return {name: np.concatenate(of) for name, of in columns.items()}
+
+
+def cut_parts(text: bytes, own: int, runs: tuple[np.ndarray, ...]) -> dict[str, np.ndarray]:
+    """The text's parts for these runs of 50-byte strings, given as ``anchored_runs`` gives them."""
+    _, at, first, last = runs
+    padded = bytes(BESIDE) + text + bytes(BESIDE)
+    wide = np.ndarray((len(text) - GRAM + 1, LENGTH + BESIDE), np.uint8, padded, strides=(1, 1))[at]
+    # Bytes beside the part's own strings become zero.
+    beside = np.arange(BESIDE)
+    wide[:, :BESIDE] *= beside >= (BESIDE - (at - first))[:, None]
+    wide[:, BESIDE + GRAM :] *= beside < (last + BESIDE - at)[:, None]
+    return {"id": np.full(len(at), own), "start": first, "before": (at - first).astype(np.uint8),
+            "strings": (last - first + 1).astype(np.uint8), "text": wide.view(PART["text"]).ravel()}
+
+
+def numbered(*columns: np.ndarray) -> np.ndarray:
+    """A number for each row of bytes; equal rows have the same."""
+    rows = np.ascontiguousarray(np.column_stack(columns))
+    return np.unique(rows.view(f"V{rows.shape[1]}").ravel(), return_inverse=True)[1]
+
+
+def least_holders(text: np.ndarray, before: np.ndarray, strings: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """For each 50-byte string of different parts, the smallest document that has it.
+
+    Only parts that agree with another one in the anchor and half of the other
+    bytes of a string, before or after it, can share a string. They are
+    sorted, with the anchor as one letter.
     """
-    least = [[h] * (len(p) - LENGTH + 1) for (p, _), h in zip(parts, holders)]
-    if len(parts) < 2:
+    least = np.repeat(holders[:, None], BESIDE + 1, axis=1)
+    half, several = BESIDE // 2, np.zeros(len(text), dtype=bool)
+    for side, long in ((text[:, half : BESIDE + GRAM], before >= half), (text[:, BESIDE : BESIDE + GRAM + half], before + half < strings + BESIDE)):
+        rows = np.flatnonzero(long)
+        same = numbered(side[rows])
+        several[rows[np.bincount(same)[same] > 1]] = True
+    chosen = np.flatnonzero(several)
+    if not len(chosen):
         return least
-    s, owner, starts, above = [], [], [], len(parts) + 1
-    for k, (text, at) in enumerate(parts):
-        starts.append(len(s))
-        s += [*(c + above for c in text[:at]), 256 + above, *(c + above for c in text[at + GRAM :]), k + 1]
-        owner += [k] * (len(s) - starts[k])
-    s.append(0)
-    letters = {c: i for i, c in enumerate(sorted(set(s)))}
-    s = [letters[c] for c in s]
-    order = suffix_array(s, len(letters))
-    shared, group = common_prefixes(s, order), []
-    for i in [*order[1:], -1]:
-        if i < 0 or shared[i] <= LENGTH - GRAM:
-            if len(group) > 1:
-                low = min(holders[owner[g]] for g in group)
-                for g in group:
-                    least[owner[g]][g - starts[owner[g]]] = low
-            group = []
-        group.append(i)
+    text, before, strings = text[chosen].astype(np.int64), before[chosen], strings[chosen]
+    anchor = numbered(text[:, BESIDE : BESIDE + GRAM].astype(np.uint8)) + 257
+    width = 2 * BESIDE + 1
+    letters = np.column_stack([text[:, :BESIDE] + 1, anchor, text[:, BESIDE + GRAM :] + 1]).ravel()
+    order = np.array(suffix_array(np.append(letters, 0), int(anchor.max()) + 1, BESIDE + 1))
+    part, place = np.divmod(order, width)
+    part[part == len(chosen)] = 0
+    string = place - (BESIDE - before[part])
+    real = (order < len(letters)) & (string >= 0) & (string < strings[part])
+    order, part, string = order[real], part[real], string[real]
+    windows = np.lib.stride_tricks.sliding_window_view(letters, BESIDE + 1)
+    first = np.flatnonzero(np.append(True, (windows[order[1:]] != windows[order[:-1]]).any(axis=1)))
+    low = np.minimum.reduceat(holders[chosen][part], first)
+    least[chosen[part], string] = np.repeat(low, np.diff(np.append(first, len(order))))
     return least
 
 
-def may_share(parts: list[tuple[bytes, int]]) -> list[bool]:
-    """Whether each part, given with its anchor's place, can have a 50-byte string that another part has too.
-
-    Such a string holds the anchor and half of its other bytes, or more, on one
-    side. So the parts must agree in the anchor and that half before or after it.
-    """
-    half = (LENGTH - GRAM) // 2
-    sides = [(t[at - half : at] if at >= half else None, t[at + GRAM : at + GRAM + half]) for t, at in parts]
-    before, after = (Counter(side) for side in zip(*sides))
-    return [a is not None and before[a] > 1 or after[b] > 1 for a, b in sides]
+def repeated_spans(parts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Documents and the spans in them that a document with a smaller key has too, from all parts of some anchors."""
+    ids, before, strings = parts["id"], parts["before"].astype(np.int64), parts["strings"].astype(np.int64)
+    text = parts["text"].view(np.uint8).reshape(len(ids), -1)
+    same = numbered(text, parts["before"], parts["strings"])
+    example = np.unique(same, return_index=True)[1]
+    holders = np.full(len(example), np.iinfo(np.int64).max)
+    np.minimum.at(holders, same, ids)
+    least = least_holders(text[example], before[example], strings[example], holders)
+    gone = (least[same] < ids[:, None]) & (np.arange(BESIDE + 1) < strings[:, None])
+    some = np.flatnonzero(gone.any(axis=1))
+    # The strings of a part overlap, so what goes of it is one span.
+    start, gone = parts["start"][some], gone[some]
+    a, b = start + gone.argmax(axis=1), start + BESIDE - gone[:, ::-1].argmax(axis=1) + LENGTH
+    order = np.lexsort((a, ids[some]))
+    own, a, b = ids[some][order], a[order], b[order]
+    # Spans of a document are joined where they touch: each document's places lie behind those of the one before.
+    shift = np.cumsum(np.diff(own, prepend=own[:1]) != 0) * (int(b.max(initial=0)) + 1)
+    reach = np.maximum.accumulate(b + shift)
+    first = np.flatnonzero(np.append(True, (a + shift)[1:] > reach[:-1]) | (np.diff(own, prepend=own[:1]) != 0)) if len(own) else np.zeros(0, np.int64)
+    last = np.append(first[1:], len(own))[: len(first)] - 1
+    return own[first], a[first], (reach - shift)[last]
 
 
 def merged(spans: list[tuple[int, int]]) -> list[list[int]]:
@@ -238,56 +242,52 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     shards = max(16, size // SHARD)
 
-    def packed(parts: dict[tuple[int, int, bytes], list[tuple[int, int]]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [*(pa.array((part[i] for part in parts), kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))),
-             *(pa.array(([place[i] for place in of] for of in parts.values()), pa.list_(pa.int64())) for i in (0, 1))],
-            names=["shard", "place", "part", "ids", "starts"])
+    def squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(1, "body", pa.array([zlib.compress(t.as_py(), 1) for t in batch.column(1)], pa.binary()))
+
+    def dealt(parts: list[dict[str, np.ndarray]], shard: list[np.ndarray]) -> pa.RecordBatch:
+        where = np.concatenate([*shard, np.zeros(0, np.int64)])
+        order = np.argsort(where, kind="stable")
+        here, first = np.unique(where[order], return_index=True)
+        columns = {name: np.concatenate([p[name] for p in parts])[order] for name in PART} if parts else {}
+        data = [packed({name: of[a:b] for name, of in columns.items()}) for a, b in zip(first, [*first[1:], len(order)])]
+        return pa.RecordBatch.from_arrays([pa.array(here, pa.int64()), pa.array(data, pa.binary())], names=["shard", "parts"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[tuple[int, int, bytes], list[tuple[int, int]]] = {}
+        parts, shard, held = [], [], 0
         for batch in batches:
             for own, t, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-                t, (anchors, at, first, last) = t.as_py(), anchored_runs(t.as_py())
-                shared = np.isin(short_marks(anchors), np.frombuffer(b"".join(marks), np.uint32))
-                for shard, place, a, b in zip(*(c[shared].tolist() for c in (anchors % np.uint64(shards), at - first, first, last))):
-                    parts.setdefault((shard, place, t[a : b + LENGTH]), []).append((own, a))
-                if len(parts) > PARTS:
-                    yield packed(parts)
-                    parts = {}
-        yield packed(parts)
+                t = zlib.decompress(t.as_py())
+                runs = anchored_runs(t)
+                shared = np.isin(short_marks(runs[0]), np.frombuffer(b"".join(marks), np.uint32))
+                # A long text is cut piece by piece, so that its parts never lie in memory all at once.
+                shared = np.flatnonzero(shared)
+                for at in (shared[i : i + PARTS] for i in range(0, len(shared), PARTS)):
+                    parts.append(cut_parts(t, own, tuple(c[at] for c in runs)))
+                    shard.append((runs[0][at] % np.uint64(shards)).astype(np.int64))
+                    held += len(at)
+                    if held > PARTS:
+                        yield dealt(parts, shard)
+                        parts, shard, held = [], [], 0
+        yield dealt(parts, shard)
 
     def match(group: pa.Table) -> pa.Table:
-        anchors: dict[bytes, dict[tuple[bytes, int], list[tuple[int, int]]]] = {}
-        for place, part, ids, starts in zip(*(c.to_pylist() for c in group.select(["place", "part", "ids", "starts"]).columns)):
-            anchors.setdefault(part[place : place + GRAM], {}).setdefault((part, place), []).extend(zip(ids, starts))
-        spans: dict[int, list] = {}
-        for places in anchors.values():
-            if len({own for of in places.values() for own, _ in of}) > 1:
-                holders = [min(of)[0] for of in places.values()]
-                least = [[low] * (len(part) - LENGTH + 1) for (part, _), low in zip(places, holders)]
-                parts = list(places)
-                several = [k for k, may in enumerate(may_share(parts)) if may]
-                for k, lows in zip(several, least_holders([parts[k] for k in several], [holders[k] for k in several])):
-                    least[k] = lows
-                for of, lows in zip(places.values(), least):
-                    for own, start in of:
-                        gone = merged([(start + i, start + i + LENGTH) for i, low in enumerate(lows) if low < own])
-                        spans.setdefault(own, []).extend(gone)
-        flat = [(own, a, b) for own, of in spans.items() for a, b in merged(of)]
-        return pa.table({n: pa.array([f[i] for f in flat], pa.int64()) for i, n in enumerate(("id", "a", "b"))})
+        return pa.table(dict(zip(("id", "a", "b"), map(pa.array, repeated_spans(unpacked(group["parts"].to_pylist()))))))
 
     shared = shared_anchors(fresh, max(16, size // MARKED))
-    parts = fresh.join(shared, "id").mapInArrow(cut, "shard long, place long, part binary, ids array<long>, starts array<long>")
+    parts = fresh.mapInArrow(squeeze, fresh.schema).join(shared, "id").mapInArrow(cut, "shard long, parts binary")
     found = stored(parts.groupBy("shard").applyInArrow(match, "id long, a long, b long"))
     spans = found.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("spans"))
-    if found.count() <= SMALL:
-        spans = F.broadcast(spans)
+    travels = found.count() > SMALL
+    whole = known.select("id", "body", "copy")
+    whole, spans = (whole.mapInArrow(squeeze, whole.schema), spans) if travels else (whole, F.broadcast(spans))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for t, copy, of in zip(*(c.to_pylist() for c in batch.columns[1:])):
+                t = zlib.decompress(t) if travels else t
                 gone = [[0, len(t)]] if copy and len(t) >= LENGTH else merged([(s["a"], s["b"]) for s in of or []])
                 edges = [0, *(e for span in gone for e in span), len(t)]
                 kept = b"".join(t[a:b] for a, b in zip(edges[::2], edges[1::2]))
@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*out) if out else [()] * 5, kinds))],
                                              names=[key, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    joined = known.join(spans, "id", "left").select("id", "body", "copy", "spans")
+    joined = whole.join(spans, "id", "left").select("id", "body", "copy", "spans")
     return joined.mapInArrow(keep, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
